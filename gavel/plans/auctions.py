@@ -12,7 +12,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from gavel.operators import bidding
-from gavel.session import LOG_END_AS_OF, new_output_dir
+from gavel.session import LOG_END_AS_OF, SNAPSHOT_AS_OF, new_output_dir
 from gavel.sources.tables import load_tables
 
 
@@ -67,3 +67,40 @@ def hot_auctions_leaderboard(spark: SparkSession, location: str, as_of: datetime
     t = load_tables(spark, location)
     res = resolution(spark, location, as_of)
     return bidding.hot_auctions(res, t.products, t.users)
+
+
+def settle_auctions(spark: SparkSession, location: str, as_of: datetime = SNAPSHOT_AS_OF) -> DataFrame:
+    """Close overdue auctions of the snapshot; writes the settled snapshot as a new table."""
+    from pyspark.sql import functions as F
+
+    t = load_tables(spark, location)
+    settled = bidding.settle_auctions(t.products, as_of)
+    out = new_output_dir(spark, "settled_products")
+    snapshot = t.products.join(settled.select(F.col("product_id").alias("id"), "new_status"), "id").withColumn(
+        "status", F.col("new_status")
+    ).drop("new_status")
+    snapshot.write.mode("overwrite").parquet(out)
+    return settled
+
+
+def apply_bans(spark: SparkSession, location: str) -> DataFrame:
+    """Apply the log's seller bans to the bid snapshot and reprice affected auctions."""
+    t = load_tables(spark, location)
+    bans = bidding.seller_bans(t.bid_commands, t.products)
+    return bidding.apply_bans(t.products, t.bids, bans)
+
+
+def ingest_bid_commands(spark: SparkSession, location: str) -> DataFrame:
+    """Typed, de-duplicated and labelled command log; invalid commands go to a
+    quarantine table and valid ones to a typed table."""
+    from pyspark.sql import functions as F
+
+    from gavel.sources.commands import label_commands
+
+    labelled = label_commands(load_tables(spark, location).bid_commands)
+    out = new_output_dir(spark, "commands")
+    labelled.write.mode("overwrite").parquet(out + "/labelled")
+    result = spark.read.parquet(out + "/labelled")
+    result.where(~F.col("valid")).write.mode("overwrite").parquet(out + "/quarantine")
+    result.where(F.col("valid")).drop("valid", "reason").write.mode("overwrite").parquet(out + "/valid")
+    return result

@@ -144,3 +144,10 @@ def bidder_audience(spark: SparkSession, location: str) -> DataFrame:
     """Per product, the e-mails of its VALID bidders."""
     t = load_tables(spark, location)
     return catalog.bidder_audience(t.bids, t.users)
+
+
+def primary_images(spark: SparkSession, location: str) -> DataFrame:
+    """One primary image per product."""
+    from gavel.operators import common
+
+    return common.primary_image(load_tables(spark, location).product_images)
