@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -13,7 +13,8 @@ from gavel.functions.text import mask_name
 from gavel.operators import common
 from gavel.operators.positions import ceil_div, number_rows
 
-ACTIVE = F.col("status") == F.lit("ACTIVE")
+def active() -> Column:
+    return F.col("status") == F.lit("ACTIVE")
 
 
 def user_profiles(users: DataFrame) -> DataFrame:
@@ -75,7 +76,7 @@ def admin_products(products: DataFrame, categories: DataFrame, images: DataFrame
 def active_bidding(products: DataFrame, bids: DataFrame, users: DataFrame, images: DataFrame,
                    as_of: datetime) -> DataFrame:
     """Per user, the live auctions they have any bid on, newest listing first."""
-    live = products.where(ACTIVE & (F.col("end_time") > F.lit(as_of))).withColumnRenamed("id", "product_id")
+    live = products.where(active() & (F.col("end_time") > F.lit(as_of))).withColumnRenamed("id", "product_id")
     pairs = bids.where(F.col("product_id").isNotNull() & F.col("bidder_id").isNotNull()).select(
         F.col("bidder_id").alias("user_id"), "product_id"
     ).distinct()
@@ -107,7 +108,7 @@ def _order_ids(orders: DataFrame) -> DataFrame:
 def won_products(products, images, users, orders, feedbacks, as_of: datetime) -> DataFrame:
     won = products.where(
         F.col("winner_id").isNotNull()
-        & (F.col("status").isin("SOLD", "EXPIRED") | (ACTIVE & (F.col("end_time") < F.lit(as_of))))
+        & (F.col("status").isin("SOLD", "EXPIRED") | (active() & (F.col("end_time") < F.lit(as_of))))
     ).withColumnRenamed("id", "product_id")
     urls = common.sorted_urls(images, primary_only=True, name="primary_images")
     sellers = common.names(users, "seller_id", "seller_name")
@@ -136,7 +137,7 @@ def won_products(products, images, users, orders, feedbacks, as_of: datetime) ->
 
 
 def selling_products(products, images, bids, users) -> DataFrame:
-    live = products.where(F.col("seller_id").isNotNull() & ACTIVE).withColumnRenamed("id", "product_id")
+    live = products.where(F.col("seller_id").isNotNull() & active()).withColumnRenamed("id", "product_id")
     urls = common.sorted_urls(images, primary_only=True, name="primary_images")
     stats = common.bid_stats(bids).select("product_id", "bid_count")
     tb = common.top_bid(bids, valid_only=False).select("product_id", F.col("top_bidder_id"))

@@ -19,7 +19,8 @@ from gavel.functions.text import mask_name, mask_name_or_unknown, token_set
 from gavel.operators import common
 from gavel.operators.positions import ceil_div, number_rows
 
-ACTIVE = F.col("status") == F.lit("ACTIVE")
+def active() -> Column:
+    return F.col("status") == F.lit("ACTIVE")
 
 
 # ---------------------------------------------------------------------------
@@ -134,7 +135,7 @@ def list_products(products: DataFrame, closure: DataFrame, category_id: int | No
     sort: 'price_asc' (price ascending, nulls last), 'time_desc' (deadline
     descending), anything else newest first; ties by id ascending."""
     limit = limit or 10
-    live = products.where(ACTIVE)
+    live = products.where(active())
     if category_id is not None:
         sub = closure.where(F.col("category_id") == F.lit(category_id)).select(F.col("descendant_id"))
         live = live.join(sub, live["category_id"] == sub["descendant_id"], "left_semi")
@@ -161,7 +162,7 @@ def list_products(products: DataFrame, closure: DataFrame, category_id: int | No
 
 def page_totals(products: DataFrame, categories: DataFrame, closure: DataFrame, limit: int = 10) -> DataFrame:
     """Per category: live auctions in its subtree and the last page at ``limit`` per page."""
-    live = products.where(ACTIVE).select(F.col("category_id").alias("descendant_id"))
+    live = products.where(active()).select(F.col("category_id").alias("descendant_id"))
     per_cat = live.groupBy("descendant_id").agg(F.count(F.lit(1)).alias("n"))
     sums = closure.join(per_cat, "descendant_id").groupBy("category_id").agg(F.sum("n").alias("total"))
     cats = categories.select(F.col("id").alias("category_id")).distinct()
@@ -238,11 +239,11 @@ def product_cards(products: DataFrame, categories: DataFrame, users: DataFrame,
 
 
 def _related_candidates(products: DataFrame, k: int) -> DataFrame:
-    """The k+1 lowest-id ACTIVE products per category (null category as its own group).
+    """The k+1 lowest-id active() products per category (null category as its own group).
 
     Keeping k+1 per category *before* joining bounds the join to k+1 rows per
     product, whatever the size of a category."""
-    live = products.where(ACTIVE).select(F.col("category_id").alias("rc"), F.col("id").alias("related_id"))
+    live = products.where(active()).select(F.col("category_id").alias("rc"), F.col("id").alias("related_id"))
     w = Window.partitionBy("rc").orderBy("related_id")
     return live.withColumn("rn", F.row_number().over(w)).where(F.col("rn") <= k + 1).drop("rn")
 
@@ -361,7 +362,7 @@ def _with_counts(products: DataFrame, bids: DataFrame) -> DataFrame:
 
 
 def top_ending(products, bids, users, images, as_of: datetime, k: int = 5) -> DataFrame:
-    cand = products.where(ACTIVE & (F.col("end_time") > F.lit(as_of)))
+    cand = products.where(active() & (F.col("end_time") > F.lit(as_of)))
     cand = _with_counts(cand, bids)
     out = _leaderboard(cand, [F.col("end_time").asc(), F.col("product_id").asc()], bids, users, images, k)
     return out.select("rank", "product_id", "name", "end_time", "current_price", "bid_count",
@@ -369,14 +370,14 @@ def top_ending(products, bids, users, images, as_of: datetime, k: int = 5) -> Da
 
 
 def top_bidding(products, bids, users, images, k: int = 5) -> DataFrame:
-    cand = _with_counts(products.where(ACTIVE), bids)
+    cand = _with_counts(products.where(active()), bids)
     out = _leaderboard(cand, [F.col("bid_count").desc(), F.col("product_id").asc()], bids, users, images, k)
     return out.select("rank", "product_id", "name", "bid_count", "current_price", "top_bidder_masked",
                       "primary_images")
 
 
 def top_price(products, bids, users, images, k: int = 5) -> DataFrame:
-    cand = _with_counts(products.where(ACTIVE), bids)
+    cand = _with_counts(products.where(active()), bids)
     out = _leaderboard(cand, [F.col("current_price").desc_nulls_first(), F.col("product_id").asc()], bids, users,
                        images, k)
     return out.select("rank", "product_id", "name", "current_price", "bid_count", "top_bidder_masked",
@@ -385,7 +386,7 @@ def top_price(products, bids, users, images, k: int = 5) -> DataFrame:
 
 def ending_soon(products: DataFrame, bids: DataFrame, as_of: datetime, hours: int = 12) -> DataFrame:
     horizon = as_of + timedelta(hours=hours)
-    cand = products.where(ACTIVE & (F.col("end_time") < F.lit(horizon)))
+    cand = products.where(active() & (F.col("end_time") < F.lit(horizon)))
     cand = _with_counts(cand, bids)
     as_of_us = int(as_of.timestamp() * 1_000_000)
     secs = (F.unix_micros(F.col("end_time")) - F.lit(as_of_us)).cast("decimal(20,0)") / F.lit(3_600_000_000)
@@ -435,7 +436,7 @@ def proxy_leader(bids: DataFrame) -> DataFrame:
         F.col("id").alias("id"), F.col("bidder_id").alias("bidder_id"), ceiling.alias("ceiling"),
     )
     return (
-        bids.where(F.col("product_id").isNotNull() & common.VALID)
+        bids.where(F.col("product_id").isNotNull() & common.valid())
         .groupBy("product_id")
         .agg(F.min(key).alias("k"))
         .select("product_id", F.col("k.id").alias("bid_id"), F.col("k.bidder_id").alias("bidder_id"),
@@ -472,7 +473,7 @@ def seller_bids(bids: DataFrame, products: DataFrame, users: DataFrame) -> DataF
 def bidder_audience(bids: DataFrame, users: DataFrame) -> DataFrame:
     """Per product, the distinct e-mails of users with a VALID bid, sorted."""
     u = users.select(F.col("id").alias("bidder_id"), "email")
-    pairs = bids.where(F.col("product_id").isNotNull() & common.VALID).select("product_id", "bidder_id").distinct()
+    pairs = bids.where(F.col("product_id").isNotNull() & common.valid()).select("product_id", "bidder_id").distinct()
     return pairs.join(u, "bidder_id").groupBy("product_id").agg(
         F.array_sort(F.collect_set("email")).alias("emails")
     )

@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-VALID = F.col("status") == F.lit("VALID")
+
+def valid() -> Column:
+    return F.col("status") == F.lit("VALID")
 
 
 def bid_stats(bids: DataFrame) -> DataFrame:
@@ -18,7 +20,7 @@ def bid_stats(bids: DataFrame) -> DataFrame:
     return (
         bids.where(F.col("product_id").isNotNull())
         .groupBy("product_id")
-        .agg(F.count(F.lit(1)).alias("bid_count"), F.count_if(VALID).alias("valid_count"))
+        .agg(F.count(F.lit(1)).alias("bid_count"), F.count_if(valid()).alias("valid_count"))
     )
 
 
@@ -26,7 +28,7 @@ def top_bid(bids: DataFrame, valid_only: bool, prefix: str = "top") -> DataFrame
     """Per product, the bid with the highest amount, ties to the highest id.
 
     Returns product_id, {prefix}_bid_id, {prefix}_amount, {prefix}_bidder_id."""
-    cond = VALID if valid_only else F.lit(True)
+    cond = valid() if valid_only else F.lit(True)
     best = F.max(F.when(cond, F.struct(F.col("amount"), F.col("id"), F.col("bidder_id")))).alias("b")
     return (
         bids.where(F.col("product_id").isNotNull())
