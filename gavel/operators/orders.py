@@ -261,9 +261,7 @@ def _replay_partition(batches: Iterator[dict]) -> Iterator[dict]:
                     emit_state(cur, order)
                 cur, order = key, None
             if c["rtype"][i] == 0:
-                order = {f: c[f][i] for f in _STATE_FIELDS}
-                order.update(buyer_id=c["buyer_id"][i], seller_id=c["seller_id"][i],
-                             amount_x100=c["amount_x100"][i], product_id=c["product_id"][i], deleted=False)
+                order = new_order_state({k: v[i] for k, v in c.items()})
                 continue
             outcome = _apply_event(order, c, i)
             buf.add(row_kind="E", order_key=key, event_id=c["event_id"][i], kind=c["kind"][i], outcome=outcome,
@@ -275,10 +273,10 @@ def _replay_partition(batches: Iterator[dict]) -> Iterator[dict]:
     yield buf.take()
 
 
-def replay_orders(orders: DataFrame, events: DataFrame, secret: str) -> DataFrame:
-    """Raw replay output: 'E' rows (one per event, with its outcome) and 'S'
-    rows (one per order, final state). Callbacks are keyed by the order their
-    transaction reference names; other events by their order_id."""
+def event_rows(events: DataFrame, secret: str) -> DataFrame:
+    """Order events keyed for replay: callbacks by the order their transaction
+    reference names (with signature check and parsed fields), other events by
+    their order_id."""
     cb = parsed_callbacks(events, secret).select(
         "event_id", "ts", "kind", "user_id", "valid", "txn_ref", "vnp_amount", "response_code", "transaction_no",
         F.col("txn_ref").try_cast("long").alias("order_key"),
@@ -287,13 +285,28 @@ def replay_orders(orders: DataFrame, events: DataFrame, secret: str) -> DataFram
         "event_id", "ts", "kind", "user_id", "receipt_url", "shipping_address", "tracking_code", "company",
         "tracking_url", F.col("order_id").alias("order_key"),
     )
-    snap = orders.select(
-        F.col("id").alias("order_key"), F.lit(0).alias("rtype"), "product_id", "buyer_id", "seller_id",
+    return cb.unionByName(other, allowMissingColumns=True)
+
+
+def order_snapshot_rows(orders: DataFrame) -> DataFrame:
+    return orders.select(
+        F.col("id").alias("order_key"), "product_id", "buyer_id", "seller_id",
         (F.col("amount") * 100).cast("long").alias("amount_x100"), *_STATE_FIELDS,
     )
-    rows = snap.unionByName(cb.withColumn("rtype", F.lit(1)), allowMissingColumns=True).unionByName(
-        other.withColumn("rtype", F.lit(1)), allowMissingColumns=True
-    )
+
+
+def new_order_state(row: dict, prefix: str = "") -> dict:
+    o = {f: row[prefix + f] for f in _STATE_FIELDS}
+    o.update(buyer_id=row[prefix + "buyer_id"], seller_id=row[prefix + "seller_id"],
+             amount_x100=row[prefix + "amount_x100"], product_id=row[prefix + "product_id"], deleted=False)
+    return o
+
+
+def replay_orders(orders: DataFrame, events: DataFrame, secret: str) -> DataFrame:
+    """Raw replay output: 'E' rows (one per event, with its outcome) and 'S'
+    rows (one per order, final state)."""
+    snap = order_snapshot_rows(orders).withColumn("rtype", F.lit(0))
+    rows = snap.unionByName(event_rows(events, secret).withColumn("rtype", F.lit(1)), allowMissingColumns=True)
     return ordered_fold(rows, ["order_key"], ["rtype", "ts", "event_id"], _replay_partition, _REPLAY_OUT)
 
 
