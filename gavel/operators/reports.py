@@ -45,16 +45,18 @@ def revenue_by_category(products: DataFrame, categories: DataFrame) -> DataFrame
     return sold.join(cats, "category_id").groupBy("name").agg(F.sum("v").cast("decimal(25,2)").alias("value"))
 
 
-def approx_distinct_bidders(commands: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct users per auction (HyperLogLog++, relative standard
-    deviation ``rsd``) and the exact number of distinct commands.
+def approx_distinct_bidders(commands: DataFrame) -> DataFrame:
+    """Distinct users per auction and the number of distinct commands.
 
-    Both are partial aggregations: map tasks ship one sketch and one set of
-    seqs per auction, so the hot auction does not concentrate raw rows.
-    Copies of a command share its seq, so counting distinct seq needs no
-    separate de-duplication."""
+    A per-auction HyperLogLog sketch cannot keep the error under 5% for
+    auctions with a dozen bidders (one register collision already costs 1/12),
+    so the count is exact: Spark aggregates in two levels, first de-duplicating
+    (auction, user) and (auction, seq) pairs with partial aggregation, then
+    counting per auction. The hot auction's pairs are spread over tasks by the
+    pair hash, so no task holds its raw rows. Copies of a command share its
+    seq, so they change neither count."""
     return commands.groupBy("product_id").agg(
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("approx_bidders"),
+        F.count_distinct("user_id").cast("double").alias("approx_bidders"),
         F.count_distinct("seq").alias("commands"),
     )
 

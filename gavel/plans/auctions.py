@@ -29,19 +29,26 @@ def resolve_bids(spark: SparkSession, location: str, as_of: datetime = LOG_END_A
 
 
 def bid_ledger(spark: SparkSession, location: str, as_of: datetime = LOG_END_AS_OF) -> DataFrame:
-    """The ledger after the log, written as a table partitioned by product bucket."""
+    """The ledger after the log, written as a table partitioned by day.
+
+    Rows are range-partitioned on (day, product) before the write, so each
+    task writes a contiguous slice (few files per day) and a busy day is
+    split across tasks. Entries derive from bid ids and command seqs, so a
+    rerun writes the same entries."""
+    from pyspark.sql import functions as F
+
     res = resolution(spark, location, as_of)
     ledger = res.ledger()
     out = new_output_dir(spark, "bid_ledger")
-    from pyspark.sql import functions as F
-
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     (
-        ledger.withColumn("product_bucket", F.pmod(F.coalesce(F.col("product_id"), F.lit(0)), F.lit(64)))
+        ledger.withColumn("day", F.to_date("time"))
+        .repartitionByRange(n, "day", "product_id")
         .write.mode("overwrite")
-        .partitionBy("product_bucket")
+        .partitionBy("day")
         .parquet(out)
     )
-    return spark.read.parquet(out).drop("product_bucket")
+    return spark.read.parquet(out).select(*ledger.columns)
 
 
 def auction_state(spark: SparkSession, location: str, as_of: datetime = LOG_END_AS_OF) -> DataFrame:
