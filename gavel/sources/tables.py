@@ -32,7 +32,7 @@ def _type_name(dt: T.DataType) -> str:
 
 
 def _same_type(a: T.DataType, b: T.DataType) -> bool:
-    # Nullability is not part of the contract of a file; names and types are.
+    # Nullability is not something a stored file promises; names and types are.
     return _type_name(a) == _type_name(b)
 
 
