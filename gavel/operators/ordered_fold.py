@@ -84,8 +84,9 @@ class ColumnBuffer:
         self.size = 0
 
     def add(self, **row: Any) -> None:
-        for n in self.names:
-            self.cols[n].append(row.get(n))
+        cols = self.cols
+        for n, lst in cols.items():
+            lst.append(row.get(n))
         self.size += 1
 
     def full(self) -> bool:
