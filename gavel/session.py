@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 from datetime import datetime, timezone
@@ -18,25 +19,21 @@ LOG_END_AS_OF = datetime(2026, 12, 1, tzinfo=timezone.utc)
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    Uses the cluster's ``spark.checkpoint.dir``. Only when the session has none
-    (a local test session) does it create one and register it.
+    Uses the cluster's ``spark.checkpoint.dir``. A session that runs in one
+    process may do without: it gets a temporary folder. On a cluster a folder of
+    one machine would lose data, so there a missing setting is an error.
     """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
+    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not re.fullmatch(r"local(\[[^\]]*\])?", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="gavel-checkpoints-")
-        sc.setCheckpointDir(root)
-        root = sc.getCheckpointDir() or root
-    elif not sc.getCheckpointDir():
+    if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root
 
 
 def new_output_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the checkpoint root for one run's output tables."""
-    root = checkpoint_root(spark)
-    if root.startswith("file:"):
-        root = root[len("file:"):]
-    return os.path.join(root, "gavel-output", f"{name}-{uuid.uuid4().hex[:12]}")
+    return os.path.join(checkpoint_root(spark), "gavel-output", f"{name}-{uuid.uuid4().hex[:12]}")
