@@ -27,8 +27,8 @@ from gavel.session import checkpoint_root
 
 LABELLED = 20_000
 FEATURES = 20_000
-#: Standard errors that a word's log-odds must be away from zero.
-CERTAIN = 4.5
+#: How sure a word's tie to a target must be: the root of twice its log-likelihood ratio, as in standard errors.
+CERTAIN = 5.0
 TARGETS = ("bad", "toxic")
 
 
@@ -57,10 +57,11 @@ def learn(documents: DataFrame, labels: DataFrame) -> tuple[list[float], dict[st
     total = known.agg(*sums).first()
 
     def log_odds(target: str) -> tuple[Column, Column]:
-        with_it, without = F.col(target) + 0.5, F.col("n") - F.col(target) + 0.5
-        share = (total[target] or 0) + 1, total["n"] - (total[target] or 0) + 1
-        odds = F.log(with_it / share[0]) - F.log(without / share[1])
-        return odds, F.abs(odds) / F.sqrt(1 / with_it + 1 / without)
+        n, hits, total_hits = F.col("n"), F.col(target), (total[target] or 0) + 0.5
+        misses, share = n - hits, total_hits / (total["n"] + 1)
+        odds = F.log((hits + 0.5) / (misses + 0.5)) - math.log(share / (1 - share))
+        unlike = hits * F.log(F.greatest(hits, F.lit(0.5)) / (n * share)) + misses * F.log(F.greatest(misses, F.lit(0.5)) / (n * (1 - share)))
+        return odds, F.sqrt(F.greatest(2 * unlike, F.lit(0.0)))
 
     odds = {t: log_odds(t) for t in TARGETS}
     kept = [F.when(certain > CERTAIN, value).otherwise(0.0).alias(t) for t, (value, certain) in odds.items()]
