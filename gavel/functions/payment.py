@@ -45,7 +45,7 @@ def encode_value(v: Column) -> Column:
 def parse_query(qs: Column) -> Column:
     """Parse 'k=v&k=v' into an array of (key, value) structs, decoding '+' and %XX.
 
-    A part without '=' has an empty value; an undecodable part decodes to null."""
+    A part without '=' has an empty value; text that can't be decoded stays as it is."""
     parts = F.filter(F.split(qs, "&"), lambda p: p != F.lit(""))
     return F.transform(parts, _pair)
 
@@ -54,13 +54,14 @@ def _pair(p: Column) -> Column:
     pos = F.instr(p, "=")
     raw_k = F.when(pos > 0, F.substring_index(p, "=", 1)).otherwise(p)
     raw_v = F.when(pos > 0, p.substr(pos + 1, F.length(p))).otherwise(F.lit(""))
-    return F.struct(F.try_url_decode(raw_k).alias("key"), F.try_url_decode(raw_v).alias("value"))
+    return F.struct(F.coalesce(F.try_url_decode(raw_k), raw_k).alias("key"), F.coalesce(F.try_url_decode(raw_v), raw_v).alias("value"))
 
 
 def canonical_pairs(pairs: Column) -> Column:
-    """Drop the hash fields and sort the remaining pairs by key (byte order)."""
+    """Drop the hash fields and sort the remaining pairs by key (byte order);
+    pairs with equal keys keep their order."""
     kept = F.filter(pairs, lambda kv: ~kv["key"].isin(*HASH_KEYS))
-    return F.array_sort(kept)
+    return F.array_sort(kept, lambda a, b: F.when(a["key"] < b["key"], -1).when(a["key"] > b["key"], 1).otherwise(0))
 
 
 def join_pairs(sorted_pairs: Column) -> Column:
@@ -74,4 +75,4 @@ def join_pairs(sorted_pairs: Column) -> Column:
 def param_value(pairs: Column, key: str) -> Column:
     """Value of the first pair with this key, or null."""
     hit = F.filter(pairs, lambda kv: kv["key"] == F.lit(key))
-    return F.element_at(hit, 1)["value"]
+    return F.try_element_at(hit, F.lit(1))["value"]

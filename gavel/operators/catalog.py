@@ -94,7 +94,7 @@ def bid_eligibility(commands: DataFrame, products: DataFrame, users: DataFrame,
 # category tree
 
 
-def category_closure(categories: DataFrame, max_depth: int | None = None) -> DataFrame:
+def category_closure(categories: DataFrame) -> DataFrame:
     """(category_id, descendant_id, depth): every category with itself and all
     descendants, depth the shortest path. Breadth-first expansion by joins; a
     pair already found is never expanded again, so cycles terminate.
@@ -111,8 +111,6 @@ def category_closure(categories: DataFrame, max_depth: int | None = None) -> Dat
     depth = 0
     while True:
         depth += 1
-        if max_depth is not None and depth > max_depth:
-            break
         step = (
             frontier.join(edges, frontier["descendant_id"] == edges["p"])
             .select("category_id", F.col("c").alias("descendant_id"))

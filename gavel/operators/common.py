@@ -69,9 +69,9 @@ def names(users: DataFrame, id_name: str, name_name: str, **extra: str) -> DataF
     return users.select(*cols)
 
 
-def or_empty(c: Column) -> Column:
-    """An absent list as an empty one."""
-    return F.coalesce(c, F.array())
+def entry_value(entries: Column, key: str) -> Column:
+    """Value of the first (key, value) entry with this key, or null."""
+    return F.try_element_at(F.filter(entries, lambda e: e["key"] == F.lit(key)), F.lit(1))["value"]
 
 
 def null_if_empty(c: Column) -> Column:

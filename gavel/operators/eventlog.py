@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from gavel.operators.common import entry_value
 from gavel.operators.ordered_fold import ColumnBuffer, ordered_fold
 
 _RATE_OUT = T.StructType([
@@ -106,7 +107,7 @@ def code_requests(mail: DataFrame) -> DataFrame:
     """One-time-code requests (verification and reset) with an address.
     Redelivered copies stay; the cooldown fold skips repeats of a msg_id."""
     m = mail.where(F.col("type").isin("VERIFY_EMAIL", "RESET_PASSWORD"))
-    m = m.withColumn("email", F.map_from_entries("fields")["email"])
+    m = m.withColumn("email", entry_value(F.col("fields"), "email"))
     return m.where(F.col("email").isNotNull() & (F.col("email") != "")).select("msg_id", "type", "email", "ts")
 
 

@@ -39,4 +39,4 @@ def notification_events(spark: SparkSession, location: str, as_of: datetime = LO
     t = load_tables(spark, location)
     res = resolution(spark, location, as_of)
     return notifications.resolution_events(res.outcomes, res.states(None, settle=False), t.products, t.users,
-                                           as_of)
+                                           t.bid_commands, as_of)

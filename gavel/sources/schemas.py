@@ -89,5 +89,17 @@ MARKETPLACE_TABLES: dict[str, T.StructType] = {
     "mail_queue": MAIL_QUEUE,
 }
 
+# Logs and lists of what visitors do, which reports on the whole marketplace leave out.
+ACTIVITY_TABLES: dict[str, T.StructType] = {
+    "watchlists": _struct(("user_id", L), ("product_id", L), ("created_at", TS)),
+    "product_clicks": _struct(("click_id", L), ("ts", TS), ("kind", S), ("user_id", L), ("product_id", L)),
+    "upgrade_requests": _struct(("id", L), ("user_id", L), ("reason", S), ("status", S), ("created_at", TS)),
+    "change_log": _struct(
+        ("change_id", L), ("ts", TS), ("kind", S), ("user_id", L), ("product_id", L), ("question_id", L),
+        ("upgrade_id", L), ("category_id", L), ("parent_id", L), ("category_name", S), ("email", S), ("full_name", S),
+        ("address", S), ("dob", T.DateType()), ("text", S), ("approved", T.BooleanType()), ("code", S),
+    ),
+}
+
 # The key column of each table (its first column).
 KEY_COLUMN = {name: schema.fields[0].name for name, schema in MARKETPLACE_TABLES.items()}

@@ -16,7 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gavel.sources.schemas import KEY_COLUMN, MARKETPLACE_TABLES
+from gavel.sources.schemas import ACTIVITY_TABLES, KEY_COLUMN, MARKETPLACE_TABLES
+
+DECLARED = MARKETPLACE_TABLES | ACTIVITY_TABLES
 
 
 class SchemaMismatch(ValueError):
@@ -45,7 +47,7 @@ def check_schema(found: T.StructType, declared: T.StructType, name: str) -> None
 
 def load_table(spark: SparkSession, location: str, name: str, check: bool = True) -> DataFrame:
     """Read one marketplace table with its declared schema."""
-    declared = MARKETPLACE_TABLES[name]
+    declared = DECLARED[name]
     path = table_path(location, name)
     if check:
         found = spark.read.parquet(path).schema
@@ -64,7 +66,7 @@ class Tables:
         self._cache: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name.startswith("_") or name not in MARKETPLACE_TABLES:
+        if name.startswith("_") or name not in DECLARED:
             raise AttributeError(name)
         if name not in self._cache:
             self._cache[name] = load_table(self.spark, self.location, name)
