@@ -19,7 +19,7 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gavel.llm.tables import read_table
@@ -177,15 +177,16 @@ def without_repeats(documents: DataFrame) -> DataFrame:
     rows = documents.select("doc_id", F.xxhash64(text).alias("text_key"), text.alias("text"))
     order = F.coalesce("doc_id", F.lit(NO_ID))
 
-    anchored = rows.select("text_key", F.explode(_anchor_hashes(F.col("text"))).alias("anchor")).repartition("anchor")
-    common = anchored.groupBy("anchor").agg(F.min("text_key").alias("a"), F.max("text_key").alias("b")).where("a < b")
-    shared = anchored.join(common.select("anchor"), "anchor").groupBy("text_key").agg(F.collect_set("anchor").alias("shared"))
+    anchored = rows.select("text_key", F.explode(_anchor_hashes(F.col("text"))).alias("anchor"))
+    same = Window.partitionBy("anchor")
+    held = anchored.withColumn("a", F.min("text_key").over(same)).withColumn("b", F.max("text_key").over(same)).where("a < b")
+    shared = held.groupBy("text_key").agg(F.collect_set("anchor").alias("shared"))
     owners = rows.groupBy("text_key").agg(F.min(order).alias("owner"))
     texts = owners.join(shared, "text_key", "left").checkpoint()
     buckets = 1 + (texts.agg(F.sum(F.size("shared"))).first()[0] or 0) // BUCKET_ANCHORS
 
     placed = rows.repartition("text_key").join(texts, "text_key")
-    indexed = placed.where((order == F.col("owner")) & F.col("shared").isNotNull())
+    indexed = placed.where((order <= F.col("owner")) & F.col("shared").isNotNull())  # not ==, which would become a join key
     around = indexed.select("text_key", "owner", F.inline(_surroundings(F.col("text"), F.col("shared"))))
     around = around.withColumn("bucket", F.pmod("anchor", F.lit(buckets))).drop("anchor")
     found = around.groupBy("bucket").applyInArrow(_find, "text_key bigint, first int, last int")
