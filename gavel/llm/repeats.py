@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gavel.llm.tables import read_table
+from gavel.llm.tables import checkpoint_only, read_table
 from gavel.session import checkpoint_root
 
 WINDOW, GRAM = 50, 20
@@ -182,7 +182,7 @@ def without_repeats(documents: DataFrame) -> DataFrame:
     held = anchored.withColumn("a", F.min("text_key").over(same)).withColumn("b", F.max("text_key").over(same)).where("a < b")
     shared = held.groupBy("text_key").agg(F.collect_set("anchor").alias("shared"))
     owners = rows.groupBy("text_key").agg(F.min(order).alias("owner"))
-    texts = owners.join(shared, "text_key", "left").checkpoint()
+    texts = checkpoint_only(owners.join(shared, "text_key", "left"))
     buckets = 1 + (texts.agg(F.sum(F.size("shared"))).first()[0] or 0) // BUCKET_ANCHORS
 
     placed = rows.repartition("text_key").join(texts, "text_key")

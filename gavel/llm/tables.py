@@ -24,3 +24,14 @@ def text_hash(text: str | Column = "text") -> Column:
 def same_document(left: DataFrame, right: DataFrame) -> Column:
     """Join condition on the columns ``row_id`` and ``row_hash``, nulls equal."""
     return left["row_id"].eqNullSafe(right["row_id"]) & (left["row_hash"] == right["row_hash"])
+
+
+def checkpoint_only(table: DataFrame) -> DataFrame:
+    """Checkpoints a table and frees the shuffle files that led to it, which nothing reads any more."""
+    conf, setting = table.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = conf.get(setting)
+    conf.set(setting, "true")
+    try:
+        return table.select("*").checkpoint()
+    finally:
+        conf.set(setting, before)
