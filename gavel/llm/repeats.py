@@ -19,6 +19,7 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -27,8 +28,8 @@ from gavel.session import checkpoint_root
 
 WINDOW, GRAM = 50, 20
 LEFT = WINDOW - GRAM
-#: Bytes of a text hashed at once, and anchors that a task indexes on average.
-SLICE = 1 << 20
+#: Bytes hashed at once (few enough to stay in the processor's cache), and anchors that a task indexes on average.
+SLICE = 1 << 15
 BUCKET_ANCHORS = 100_000
 NO_ID = (1 << 63) - 1
 
@@ -55,27 +56,38 @@ def sliding(best: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
     return best(values[:-rest], values[rest:]) if rest else values
 
 
-def anchors(text: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Places and hashes of the anchors of all windows of the text."""
-    places, hashes, grams = [], [], LEFT + 1
-    for start in range(0, len(text) - WINDOW + 1, SLICE):
-        own = gram_hashes(np.frombuffer(text[start:start + SLICE + WINDOW - 1], np.uint8))
-        least = np.pad(sliding(np.minimum, own, grams), grams - 1)
-        found = np.flatnonzero(sliding(np.maximum, least, grams) == own)
+def joined(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all texts in one array, and where each text begins (last: where they end)."""
+    every = [(t or "").encode() for t in texts.to_pylist()]
+    return np.frombuffer(b"".join(every), np.uint8), np.cumsum([0, *map(len, every)])
+
+
+def anchors(data: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text number, place in ``data`` and hash of the anchors of all windows that lie within a text."""
+    places, hashes, grams = [np.array([], np.int64)], [np.array([], np.uint64)], LEFT + 1
+    for start in range(0, len(data) - WINDOW + 1, SLICE):
+        own = gram_hashes(data[start:start + SLICE + WINDOW - 1])
+        least = sliding(np.minimum, own, grams)
+        borders = begins[(begins > start) & (begins < start + len(least) + WINDOW)] - start
+        crossing = (borders[:, None] - np.arange(1, WINDOW)).ravel()
+        least[crossing[(crossing >= 0) & (crossing < len(least))]] = 0
+        found = np.flatnonzero(sliding(np.maximum, np.pad(least, grams - 1), grams) == own)
         places.append(found + start)
         hashes.append(own[found])
-    if not places:
-        return np.array([], np.int64), np.array([], np.int64)
     every, first = np.unique(np.concatenate(places), return_index=True)
-    return every, np.concatenate(hashes)[first].view(np.int64)
+    return np.searchsorted(begins, every, "right") - 1, every, np.concatenate(hashes)[first].view(np.int64)
 
 
-def depths(strings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Suffix order of the rows and the length of each one's common prefix with the row before."""
+def depths(strings: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Suffix order of the rows, the length of each one's common prefix with the row before, and
+    for each row, in the given order, that of its longest common prefix with any other."""
     order = np.argsort(np.ascontiguousarray(strings).view(f"S{strings.shape[1]}").ravel(), kind="stable")
     differ = strings[order[1:]] != strings[order[:-1]]
     common = np.where(differ.any(axis=1), differ.argmax(axis=1), strings.shape[1])
-    return order, np.concatenate([[0], common])
+    common = np.concatenate([[0], common, [0]])
+    longest = np.empty(len(order), np.int64)
+    longest[order] = np.maximum(common[:-1], common[1:])
+    return order, common[:-1], longest
 
 
 def covered(around: np.ndarray, before: np.ndarray, after: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -84,8 +96,9 @@ def covered(around: np.ndarray, before: np.ndarray, after: np.ndarray, ids: np.n
     ``around`` has LEFT bytes before each anchor and WINDOW from it on, of which
     ``before`` and ``after`` belong to the text."""
     left, right = np.full(len(ids), -1), np.full(len(ids), -1)
-    follow, follow_common = depths(around[:, LEFT:])
-    precede, precede_common = depths(around[:, :LEFT][:, ::-1])
+    follow, follow_common, follow_longest = depths(around[:, LEFT:])
+    precede, precede_common, precede_longest = depths(around[:, :LEFT][:, ::-1])
+    before, after = np.minimum(before, precede_longest), np.minimum(after, follow_longest)  # beyond these, a string is unique
     group, extension = np.empty(len(ids), np.int64), np.empty(len(ids), np.int64)
     for size in range(LEFT + 1):
         valid = np.flatnonzero((before >= size) & (after >= WINDOW - size))
@@ -105,32 +118,40 @@ def covered(around: np.ndarray, before: np.ndarray, after: np.ndarray, ids: np.n
 def _anchor_hashes(text: Column) -> Column:
     @F.arrow_udf("array<bigint>")
     def hashes(texts: pa.Array) -> pa.Array:
-        return pa.array([np.unique(anchors((t.as_py() or "").encode())[1]) for t in texts], pa.list_(pa.int64()))
+        text, _, found = anchors(*joined(texts))
+        order = np.lexsort((found, text))
+        text, found = text[order], found[order]
+        new = np.append(True, (text[1:] != text[:-1]) | (found[1:] != found[:-1]))[:len(text)]
+        return _lists(text[new], len(texts), pa.array(found[new]))
 
     return hashes(text)
 
 
+def _lists(owner: np.ndarray, count: int, values: pa.Array) -> pa.Array:
+    """``count`` lists; each value goes to the list that ``owner`` (ascending) gives."""
+    return pa.ListArray.from_arrays(pa.array(np.searchsorted(owner, np.arange(count + 1)), pa.int32()), values)
+
+
 def _surroundings(text: Column, shared: Column) -> Column:
-    """The bytes around each anchor whose hash is in ``shared``."""
-    names = ["anchor", "place", "before", "after", "around"]
-    kinds = [pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.binary()]
+    """The bytes around each anchor whose hash is in ``shared``; those beyond the text's ends have no meaning."""
 
     @F.arrow_udf("array<struct<anchor: bigint, place: int, before: int, after: int, around: binary>>")
     def surroundings(texts: pa.Array, wanted: pa.Array) -> pa.Array:
-        columns: list[list] = [[] for _ in names]
-        ends = [0]
-        for text, some in zip(texts, wanted):
-            text = (text.as_py() or "").encode()
-            places, hashes = anchors(text)
-            chosen = np.isin(hashes, some.values.to_numpy() if some.is_valid else [])
-            padded = bytes(LEFT) + text + bytes(WINDOW)
-            for place, anchor in zip(places[chosen].tolist(), hashes[chosen].tolist()):
-                row = anchor, place, min(LEFT, place), min(WINDOW, len(text) - place), padded[place:place + LEFT + WINDOW]
-                for column, value in zip(columns, row):
-                    column.append(value)
-            ends.append(len(columns[0]))
-        rows = pa.StructArray.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names)
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), rows)
+        data, begins = joined(texts)
+        text, place, anchor = anchors(data, begins)
+        spread = np.int64(0x5851F42D4C957F2D)  # tells equal hashes of different texts apart
+        listed = wanted.flatten().to_numpy() ^ pc.list_parent_indices(wanted).to_numpy().astype(np.int64) * spread
+        chosen = np.isin(anchor ^ text * spread, listed)
+        text, place, anchor = text[chosen], place[chosen], anchor[chosen]
+        size = LEFT + WINDOW
+        around = np.lib.stride_tricks.sliding_window_view(np.pad(data, (LEFT, WINDOW)), size)[place]
+        ends = np.arange(0, size * len(place) + 1, size, dtype=np.int32)
+        rows = pa.StructArray.from_arrays([
+            pa.array(anchor), pa.array(place - begins[text], pa.int32()),
+            pa.array(np.minimum(LEFT, place - begins[text]), pa.int32()), pa.array(np.minimum(WINDOW, begins[text + 1] - place), pa.int32()),
+            pa.Array.from_buffers(pa.binary(), len(place), [None, pa.py_buffer(ends), pa.py_buffer(around.tobytes())]),
+        ], ["anchor", "place", "before", "after", "around"])
+        return _lists(text, len(texts), rows)
 
     return surroundings(text, shared)
 
