@@ -6,8 +6,16 @@ unknown products or from the wrong user change nothing.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from gavel.operators.ordered_fold import ColumnBuffer, ordered_fold
+
+#: Fewest characters of a reason to become a seller.
+REASON_CHARS = 10
 
 
 def toggle_watchlists(watchlists: DataFrame, clicks: DataFrame, products: DataFrame, users: DataFrame) -> DataFrame:
@@ -52,6 +60,54 @@ def pending_upgrades(requests: DataFrame, users: DataFrame) -> DataFrame:
         "request_id", "user_id", "email", "full_name", "rating_score", "rating_count", "reason", "created_at")
 
 
+_ADMITTED = T.StructType([T.StructField("request_id", T.LongType()), T.StructField("admitted", T.BooleanType())])
+
+
+def _one_open_request(batches: Iterator[dict]) -> Iterator[dict]:
+    """Admits a user's request only when all those before it are decided; stored ones are in already."""
+    buffer, user, free_from = ColumnBuffer(_ADMITTED.fieldNames()), None, 0
+    for c in batches:
+        for owner, number, stored, asked, closed in zip(c["user_id"], c["request_id"], c["stored"], c["asked_us"], c["closed_us"]):
+            if owner != user:
+                user, free_from = owner, 0
+            admitted = stored or asked >= free_from
+            if admitted:
+                free_from = max(free_from, closed)
+            buffer.add(request_id=number, admitted=admitted)
+            if buffer.full():
+                yield buffer.take()
+    yield buffer.take()
+
+
+def upgrade_workflow(requests: DataFrame, changes: DataFrame, users: DataFrame) -> DataFrame:
+    """Every request to become a seller, stored or in the log, with its status after the log.
+
+    REFUSED are requests of unknown users, with a short reason, or made while another one is open. The latest
+    decision stands, but one approval is enough to make the user a seller (``makes_seller``). A decision counts
+    if it isn't earlier than its request, and comes first if a new request has the same time."""
+    stored = requests.select(F.col("id").alias("request_id"), "user_id", "reason", "status", "created_at", F.lit(True).alias("stored"))
+    asked = changes.where(F.col("kind") == "ASK_UPGRADE").dropDuplicates(["upgrade_id"]).select(
+        F.col("upgrade_id").alias("request_id"), "user_id", F.col("text").alias("reason"), F.lit("PENDING").alias("status"),
+        F.col("ts").alias("created_at"), F.lit(False).alias("stored"))
+    every = stored.unionByName(asked.join(stored.select("request_id"), "request_id", "left_anti"))
+    approved = F.coalesce("approved", F.lit(False))
+    verdicts = changes.where(F.col("kind") == "DECIDE_UPGRADE").select(F.col("upgrade_id").alias("request_id"), "ts", "change_id", approved.alias("yes"))
+    verdicts = verdicts.join(every.where(F.col("user_id").isNotNull()).select("request_id", "created_at"), "request_id")
+    verdicts = verdicts.where(F.coalesce(F.col("ts") >= F.col("created_at"), F.lit(True))).groupBy("request_id").agg(
+        F.min("ts").alias("closed_at"), F.max(F.struct("ts", "change_id", "yes")).alias("final"), F.max("yes").alias("ever"))
+    every = every.join(verdicts, "request_id", "left")
+    known = every.join(users.select(F.col("id").alias("user_id")), "user_id", "left_semi")
+    closed = F.when(F.col("status") != "PENDING", 0).otherwise(F.coalesce(F.unix_micros("closed_at"), F.lit((1 << 63) - 1)))
+    valid = known.where(F.col("stored") | (F.length("reason") >= REASON_CHARS)).select(
+        "user_id", "request_id", "stored", F.coalesce(F.unix_micros("created_at"), F.lit(0)).alias("asked_us"), closed.alias("closed_us"))
+    admitted = ordered_fold(valid, ["user_id"], ["asked_us", "request_id"], _one_open_request, _ADMITTED).where("admitted")
+    stands = F.col("stored") | F.col("admitted").isNotNull()
+    status = F.when(~stands, "REFUSED").when(F.col("final").isNull(), F.col("status")).when(F.col("final.yes"), "APPROVED").otherwise("REJECTED")
+    return every.join(admitted, "request_id", "left").select(
+        "request_id", "user_id", "reason", "created_at", status.alias("status"), F.when(stands, F.col("final.ts")).alias("decided_at"),
+        (stands & F.coalesce("ever", F.lit(False))).alias("makes_seller"))
+
+
 def _filled(text: Column) -> Column:
     return F.length(F.trim(text)) > 0
 

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -119,3 +119,31 @@ def code_cooldown(requests: DataFrame, gap_seconds: int = 60) -> DataFrame:
                           _COOL_OUT)
     return labels.select("msg_id", "type", "email", F.timestamp_micros("ts_us").alias("ts"), "accepted",
                          "wait_seconds")
+
+
+#: Minutes that the codes of each kind of mail stay good.
+CODE_MINUTES = {"VERIFY_EMAIL": 5, "RESET_PASSWORD": 10}
+
+
+def match_expiring_codes(mail: DataFrame, changes: DataFrame) -> DataFrame:
+    """Each try of a one-time code against the latest one sent to its address for that purpose.
+
+    MISSING: none was sent, it ran out, or it was used; MISMATCH: another code (or none) was typed; else OK.
+    An OK uses the code up, unless the request only tests it. Addresses and codes must match letter by letter."""
+    sent = mail.where(F.col("type").isin(*CODE_MINUTES)).dropDuplicates(["msg_id"]).select(
+        F.col("type").alias("purpose"), entry_value(F.col("fields"), "email").alias("email"), "ts",
+        F.struct("msg_id", "ts", entry_value(F.col("fields"), "otp").alias("code")).alias("sent"))
+    purpose = F.when(F.col("kind") == "VERIFY_CODE", "VERIFY_EMAIL").otherwise("RESET_PASSWORD")
+    tries = changes.where(F.col("kind").isin("VERIFY_CODE", "CHECK_CODE", "RESET_CODE")).dropDuplicates(["change_id"]).select(
+        purpose.alias("purpose"), "email", "ts", "change_id", "kind", "code")
+    in_order = Window.partitionBy("purpose", "email").orderBy("ts", F.col("change_id").asc_nulls_first(), "sent.msg_id")
+    rows = sent.unionByName(tries, allowMissingColumns=True).withColumn("latest", F.last("sent", ignorenulls=True).over(in_order))
+    minutes = F.when(F.col("purpose") == "VERIFY_EMAIL", CODE_MINUTES["VERIFY_EMAIL"]).otherwise(CODE_MINUTES["RESET_PASSWORD"])
+    alive = F.coalesce(F.col("ts") < F.col("latest.ts") + F.make_dt_interval(mins=minutes), F.lit(False))
+    rows = rows.where(F.col("change_id").isNotNull()).withColumns(
+        {"alive": alive, "equal": F.coalesce(F.col("code") == F.col("latest.code"), F.lit(False))})
+    earlier = Window.partitionBy("purpose", "email", "latest.msg_id").orderBy("ts", "change_id").rowsBetween(Window.unboundedPreceding, -1)
+    uses = F.col("alive") & F.col("equal") & (F.col("kind") != "CHECK_CODE")
+    rows = rows.withColumn("used", F.coalesce(F.max(uses).over(earlier), F.lit(False)))
+    result = F.when(~F.col("alive") | F.col("used"), "MISSING").when(F.col("equal"), "OK").otherwise("MISMATCH")
+    return rows.select("change_id", "kind", "email", "ts", F.col("latest.ts").alias("sent_at"), result.alias("result"))

@@ -33,6 +33,12 @@ def pending_upgrades(spark: SparkSession, location: str) -> DataFrame:
     return activity.pending_upgrades(t.upgrade_requests, t.users)
 
 
+def upgrade_workflow(spark: SparkSession, location: str) -> DataFrame:
+    """Requests to become a seller after the log's requests and decisions."""
+    t = load_tables(spark, location)
+    return activity.upgrade_workflow(t.upgrade_requests, t.change_log, t.users)
+
+
 def apply_questions(spark: SparkSession, location: str) -> DataFrame:
     """Questions and answers after the log."""
     t = load_tables(spark, location)

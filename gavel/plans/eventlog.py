@@ -17,3 +17,9 @@ def code_cooldown(spark: SparkSession, location: str, gap_seconds: int = 60) ->
     """Cooldown audit of one-time-code mails."""
     mail = load_tables(spark, location).mail_queue
     return eventlog.code_cooldown(eventlog.code_requests(mail), gap_seconds)
+
+
+def match_expiring_codes(spark: SparkSession, location: str) -> DataFrame:
+    """Tries of one-time codes against the codes sent."""
+    t = load_tables(spark, location)
+    return eventlog.match_expiring_codes(t.mail_queue, t.change_log)

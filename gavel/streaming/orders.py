@@ -36,7 +36,8 @@ def stream_orders(events: DataFrame, orders_snapshot: DataFrame, secret: str, la
     Each event is joined (stream-static) with its order's snapshot row, which
     seeds the order's state at its first event. Event ids are unique, so no
     de-duplication is needed. Rows with a null event_id are heartbeats."""
-    ev = orders.event_rows(events, secret).withColumn("ts_us", F.unix_micros("ts"))
+    named = events.withColumn("kind", F.coalesce("kind", F.lit("HEARTBEAT")))  # null kinds would not pass the filters
+    ev = orders.event_rows(named, secret).withColumn("ts_us", F.unix_micros("ts"))
     ev = ev.withWatermark("ts", f"{lateness_seconds} seconds")
     snap = orders.order_snapshot_rows(orders_snapshot).withColumn("has_order", F.lit(True))
     snap = snap.select("order_key", *[F.col(c).alias("s_" + c) for c in snap.columns if c != "order_key"])
