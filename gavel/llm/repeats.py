@@ -7,6 +7,9 @@ take anchors by hash and build an enhanced suffix array of what follows them and
 one of what precedes them. Common-prefix intervals of the first, split by the
 left extensions of the second, are the groups of all occurrences of a repeated
 string; those in documents with a larger id than the group's smallest are removed.
+Within a text, equal surroundings of an anchor are indexed once. Anchors in more
+than ``CROWD`` texts don't meet in a task: the strings around them are grouped by
+Spark, which aggregates before the shuffle.
 
 Strings don't cross documents, overlaps count, and every document is compared
 as it came. Null texts are empty; a null id counts as the largest. Documents
@@ -31,6 +34,8 @@ LEFT = WINDOW - GRAM
 #: Bytes hashed at once (few enough to stay in the processor's cache), and anchors that a task indexes on average.
 SLICE = 1 << 15
 BUCKET_ANCHORS = 100_000
+#: Texts that may share an anchor before the strings around it are grouped one by one.
+CROWD = 100_000
 NO_ID = (1 << 63) - 1
 
 
@@ -133,9 +138,10 @@ def _lists(owner: np.ndarray, count: int, values: pa.Array) -> pa.Array:
 
 
 def _surroundings(text: Column, shared: Column) -> Column:
-    """The bytes around each anchor whose hash is in ``shared``; those beyond the text's ends have no meaning."""
+    """The bytes around the anchors whose hashes are in ``shared``, and all places where the text has
+    them so; bytes beyond the text's ends have no meaning."""
 
-    @F.arrow_udf("array<struct<anchor: bigint, place: int, before: int, after: int, around: binary>>")
+    @F.arrow_udf("array<struct<anchor: bigint, places: array<int>, before: int, after: int, around: binary>>")
     def surroundings(texts: pa.Array, wanted: pa.Array) -> pa.Array:
         data, begins = joined(texts)
         text, place, anchor = anchors(data, begins)
@@ -145,12 +151,17 @@ def _surroundings(text: Column, shared: Column) -> Column:
         text, place, anchor = text[chosen], place[chosen], anchor[chosen]
         size = LEFT + WINDOW
         around = np.lib.stride_tricks.sliding_window_view(np.pad(data, (LEFT, WINDOW)), size)[place]
-        ends = np.arange(0, size * len(place) + 1, size, dtype=np.int32)
+        place -= begins[text]
+        before, after = np.minimum(LEFT, place), np.minimum(WINDOW, np.diff(begins)[text] - place)
+        whole = np.concatenate([np.stack([text, before, after], axis=1).astype(">i4").view(np.uint8), around], axis=1)
+        _, first, same = np.unique(whole.view(f"V{whole.shape[1]}").ravel(), return_index=True, return_inverse=True)
+        places = _lists(np.sort(same), len(first), pa.array(place[np.argsort(same, kind="stable")], pa.int32()))
+        text, around = text[first], around[first]
+        ends = np.arange(0, size * len(first) + 1, size, dtype=np.int32)
         rows = pa.StructArray.from_arrays([
-            pa.array(anchor), pa.array(place - begins[text], pa.int32()),
-            pa.array(np.minimum(LEFT, place - begins[text]), pa.int32()), pa.array(np.minimum(WINDOW, begins[text + 1] - place), pa.int32()),
-            pa.Array.from_buffers(pa.binary(), len(place), [None, pa.py_buffer(ends), pa.py_buffer(around.tobytes())]),
-        ], ["anchor", "place", "before", "after", "around"])
+            pa.array(anchor[first]), places, pa.array(before[first], pa.int32()), pa.array(after[first], pa.int32()),
+            pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(ends), pa.py_buffer(around.tobytes())]),
+        ], ["anchor", "places", "before", "after", "around"])
         return _lists(text, len(texts), rows)
 
     return surroundings(text, shared)
@@ -158,11 +169,20 @@ def _surroundings(text: Column, shared: Column) -> Column:
 
 def _find(table: pa.Table) -> pa.Table:
     around = np.frombuffer(b"".join(table["around"].to_pylist()), np.uint8).reshape(-1, LEFT + WINDOW)
-    before, after, ids, place = (table[c].to_numpy() for c in ("before", "after", "owner", "place"))
-    left, right = covered(around, before, after, ids)
+    left, right = covered(around, *(table[c].to_numpy() for c in ("before", "after", "owner")))
     hit = left >= 0
-    return pa.table({"text_key": table["text_key"].filter(pa.array(hit)),
-                     "first": pa.array((place - left)[hit], pa.int32()), "last": pa.array((place + right)[hit], pa.int32())})
+    return pa.table({"text_key": table["text_key"], "places": table["places"], "left": pa.array(left, pa.int32()),
+                     "right": pa.array(right, pa.int32())}).filter(pa.array(hit))
+
+
+def _find_crowded(around: DataFrame) -> DataFrame:
+    """What ``_find`` returns, for anchors that too many texts share to compare them in one task."""
+    sizes = F.sequence(WINDOW - F.col("after"), F.col("before"))
+    strings = around.where(F.col("before") + F.col("after") >= WINDOW).withColumn("size", F.explode(sizes))
+    strings = strings.withColumn("string", F.substring("around", LEFT + 1 - F.col("size"), F.lit(WINDOW)))
+    repeated = strings.groupBy("string").agg(F.min("owner").alias("least"), F.max("owner").alias("most")).where("least < most")
+    hits = strings.join(repeated.drop("most"), "string").where("owner > least")
+    return hits.select("text_key", "places", F.col("size").alias("left"), (WINDOW - F.col("size")).alias("right"))
 
 
 def _removed(text: Column, spans: Column, copy: Column) -> Column:
@@ -200,19 +220,30 @@ def without_repeats(documents: DataFrame) -> DataFrame:
 
     anchored = rows.select("text_key", F.explode(_anchor_hashes(F.col("text"))).alias("anchor"))
     same = Window.partitionBy("anchor")
-    held = anchored.withColumn("a", F.min("text_key").over(same)).withColumn("b", F.max("text_key").over(same)).where("a < b")
-    shared = held.groupBy("text_key").agg(F.collect_set("anchor").alias("shared"))
+    held = anchored.select("*", *(f("text_key").over(same).alias(n) for f, n in ((F.min, "a"), (F.max, "b"), (F.count, "n"))))
+    shared = held.where("a < b").groupBy("text_key").agg(
+        F.collect_set(F.when(F.col("n") <= CROWD, F.col("anchor"))).alias("shared"),
+        F.collect_set(F.when(F.col("n") > CROWD, F.col("anchor"))).alias("crowded"))
     owners = rows.groupBy("text_key").agg(F.min(order).alias("owner"))
     texts = checkpoint_only(owners.join(shared, "text_key", "left"))
-    buckets = 1 + (texts.agg(F.sum(F.size("shared"))).first()[0] or 0) // BUCKET_ANCHORS
+    n_shared, n_crowded = texts.agg(F.sum(F.size("shared")), F.sum(F.size("crowded"))).first()
+    buckets = 1 + (n_shared or 0) // BUCKET_ANCHORS
 
     placed = rows.repartition("text_key").join(texts, "text_key")
-    indexed = placed.where((order <= F.col("owner")) & F.col("shared").isNotNull())  # not ==, which would become a join key
-    around = indexed.select("text_key", "owner", F.inline(_surroundings(F.col("text"), F.col("shared"))))
-    around = around.withColumn("bucket", F.pmod("anchor", F.lit(buckets))).drop("anchor")
-    found = around.groupBy("bucket").applyInArrow(_find, "text_key bigint, first int, last int")
-    spans = found.groupBy("text_key").agg(F.collect_set(F.struct("first", "last")).alias("spans"))
-    result = placed.drop("shared").join(spans, "text_key", "left")
+    indexed = placed.where(order <= F.col("owner"))  # not ==, which would become a join key
+
+    def around(chosen: str) -> DataFrame:
+        some = indexed.where(F.size(chosen) > 0)
+        return some.select("text_key", "owner", F.inline(_surroundings(F.col("text"), F.col(chosen))))
+
+    bucketed = around("shared").withColumn("bucket", F.pmod("anchor", F.lit(buckets))).drop("anchor")
+    found = bucketed.groupBy("bucket").applyInArrow(_find, "text_key bigint, places array<int>, left int, right int")
+    if n_crowded:
+        found = found.unionByName(_find_crowded(around("crowded").checkpoint()))
+    found = found.select("text_key", "left", "right", F.explode("places").alias("place"))
+    spans = found.groupBy("text_key").agg(F.collect_set(F.struct(
+        (F.col("place") - F.col("left")).alias("first"), (F.col("place") + F.col("right")).alias("last"))).alias("spans"))
+    result = placed.drop("shared", "crowded").join(spans, "text_key", "left")
     return result.select("doc_id", _removed(F.col("text"), F.col("spans"), order > F.col("owner")).alias("r")).select("doc_id", "r.*")
 
 

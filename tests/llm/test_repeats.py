@@ -39,4 +39,6 @@ def test_removes_what_an_earlier_document_holds(spark, monkeypatch):
     monkeypatch.setattr(r, "SLICE", 64)
     monkeypatch.setattr(r, "BUCKET_ANCHORS", 50)
     assert found() == expected(rows)
+    monkeypatch.setattr(r, "CROWD", 4)
+    assert found() == expected(rows)
     assert r.without_repeats(documents.limit(0)).count() == 0
