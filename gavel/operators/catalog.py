@@ -336,8 +336,12 @@ def product_details(products: DataFrame, images: DataFrame, questions: DataFrame
 
 def _leaderboard(candidates: DataFrame, order: list[Column], bids: DataFrame, users: DataFrame,
                  images: DataFrame, k: int) -> DataFrame:
-    """Top k of ``candidates`` by ``order`` (distributed top-k), then enriched."""
-    top = candidates.orderBy(*order).limit(k)
+    """Top k of ``candidates`` by ``order`` (distributed top-k), then enriched from those k auctions' rows only."""
+    top = candidates.withColumnRenamed("id", "product_id").orderBy(*order).limit(k)
+    chosen = F.broadcast(top.select("product_id"))  # k rows
+    bids, images = (t.join(chosen, "product_id", "left_semi") for t in (bids, images))
+    if "bid_count" not in top.columns:
+        top = _with_counts(top, bids)
     w = Window.orderBy(*order)
     top = top.withColumn("rank", F.row_number().over(w).cast("int"))
     tb = common.top_bid(bids, valid_only=True).select("product_id", F.col("top_bidder_id"))
@@ -361,7 +365,6 @@ def _with_counts(products: DataFrame, bids: DataFrame) -> DataFrame:
 
 def top_ending(products, bids, users, images, as_of: datetime, k: int = 5) -> DataFrame:
     cand = products.where(active() & (F.col("end_time") > F.lit(as_of)))
-    cand = _with_counts(cand, bids)
     out = _leaderboard(cand, [F.col("end_time").asc(), F.col("product_id").asc()], bids, users, images, k)
     return out.select("rank", "product_id", "name", "end_time", "current_price", "bid_count",
                       "top_bidder_masked", "primary_images")
@@ -375,8 +378,7 @@ def top_bidding(products, bids, users, images, k: int = 5) -> DataFrame:
 
 
 def top_price(products, bids, users, images, k: int = 5) -> DataFrame:
-    cand = _with_counts(products.where(active()), bids)
-    out = _leaderboard(cand, [F.col("current_price").desc_nulls_first(), F.col("product_id").asc()], bids, users,
+    out = _leaderboard(products.where(active()), [F.col("current_price").desc_nulls_first(), F.col("product_id").asc()], bids, users,
                        images, k)
     return out.select("rank", "product_id", "name", "current_price", "bid_count", "top_bidder_masked",
                       "primary_images")

@@ -1,11 +1,14 @@
 """Request-log audits: the per-address request limit and the one-time-code
 cooldown. Both are order-dependent per key (a window opens at a key's first
 request; a cooldown restarts at the last *accepted* request), so they run as
-ordered folds keyed by address."""
+ordered folds keyed by address. After a pause longer than the window nothing
+earlier counts, so an address's bursts between such pauses are folded apart."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,6 +24,21 @@ _RATE_OUT = T.StructType([
 ])
 
 
+def with_bursts(rows: DataFrame, keys: list[str], time_us: str, pause_us: int) -> DataFrame:
+    """Adds ``burst``: rows of a key get another number after a pause of more than ``pause_us``.
+
+    Pauses are found on the first and last row of each ``pause_us`` of time, which
+    are aggregated before the shuffle, so no task reads all rows of a busy key."""
+    rows = rows.withColumn("slot", F.expr(f"{time_us} div {pause_us}L"))
+    ends = rows.groupBy(*keys, "slot").agg(F.min(time_us).alias("first"), F.max(time_us).alias("last"))
+    in_order = Window.partitionBy(*keys).orderBy("slot")
+    ends = ends.withColumn("opens", F.when(F.col("first") - F.lag("last").over(in_order) > pause_us, F.col("slot")))
+    ends = ends.withColumn("burst", F.coalesce(F.max("opens").over(in_order), F.lit(-1)))
+    ends = ends.select("burst", *[F.col(c).alias(f"end_{c}") for c in (*keys, "slot")])
+    same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"end_{c}")) for c in (*keys, "slot")])
+    return rows.join(ends, same).drop("slot", *[f"end_{c}" for c in (*keys, "slot")])
+
+
 def _rate_step(limit: int, window_us: int):
     def step(batches: Iterator[dict]) -> Iterator[dict]:
         buf = ColumnBuffer(_RATE_OUT.fieldNames())
@@ -55,8 +73,9 @@ def rate_limit(commands: DataFrame, limit: int = 100, window_seconds: int = 60)
     window length after the opening one opens the next; every request counts,
     refused ones too."""
     req = commands.select("seq", "client_ip", F.unix_micros("received_at").alias("received_us"))
-    labels = ordered_fold(req, ["client_ip"], ["received_us", "seq"], _rate_step(limit, window_seconds * 1_000_000),
-                          _RATE_OUT)
+    window_us = window_seconds * 1_000_000
+    req = with_bursts(req, ["client_ip"], "received_us", window_us)
+    labels = ordered_fold(req, ["client_ip", "burst"], ["received_us", "seq"], _rate_step(limit, window_us), _RATE_OUT)
     return labels.select(
         "seq", "client_ip", F.timestamp_micros("received_us").alias("received_at"),
         F.timestamp_micros("window_start_us").alias("window_start"),
@@ -114,9 +133,9 @@ def code_requests(mail: DataFrame) -> DataFrame:
 def code_cooldown(requests: DataFrame, gap_seconds: int = 60) -> DataFrame:
     """Refuse a code request within ``gap_seconds`` of the last accepted one for
     the same (type, address), reporting the seconds left."""
-    r = requests.withColumn("ts_us", F.unix_micros("ts"))
-    labels = ordered_fold(r, ["type", "email"], ["ts_us", "msg_id"], _cooldown_step(gap_seconds * 1_000_000),
-                          _COOL_OUT)
+    gap_us = gap_seconds * 1_000_000
+    r = with_bursts(requests.withColumn("ts_us", F.unix_micros("ts")), ["type", "email"], "ts_us", gap_us)
+    labels = ordered_fold(r, ["type", "email", "burst"], ["ts_us", "msg_id"], _cooldown_step(gap_us), _COOL_OUT)
     return labels.select("msg_id", "type", "email", F.timestamp_micros("ts_us").alias("ts"), "accepted",
                          "wait_seconds")
 

@@ -73,16 +73,16 @@ def _dup_keys(df: DataFrame, table: str, key: str, check: str, id_col: str = "id
 
 
 def _orphans(df: DataFrame, table: str, col: str, target: DataFrame) -> DataFrame:
-    t = target.select(F.col("id").alias("_tid")).distinct()
+    t = target.select(F.col("id").alias("_tid"))
     return df.where(F.col(col).isNotNull()).join(t, F.col(col) == F.col("_tid"), "left_anti").select(
         F.lit(table).alias("table_name"), F.col("id").alias("row_id"), F.lit(f"ORPHAN_{col.upper()}").alias("check")
     )
 
 
-def _nulls(df: DataFrame, table: str, col: str) -> DataFrame:
-    return df.where(F.col(col).isNull()).select(
-        F.lit(table).alias("table_name"), F.col("id").alias("row_id"), F.lit(f"NULL_{col.upper()}").alias("check")
-    )
+def _failed(df: DataFrame, table: str, checks: dict[str, Column]) -> DataFrame:
+    """One row for each check whose condition holds, from one pass over the table."""
+    failed = F.array_compact(F.array(*[F.when(condition, F.lit(name)) for name, condition in checks.items()]))
+    return df.select(F.lit(table).alias("table_name"), F.col("id").alias("row_id"), F.explode(failed).alias("check"))
 
 
 def check_integrity(categories, users, products, bids, images, questions, feedbacks, orders) -> DataFrame:
@@ -118,12 +118,8 @@ def check_integrity(categories, users, products, bids, images, questions, feedba
         ("product_images", ["url"]), ("product_questions", ["question"]),
         ("auction_orders", ["amount", "payment_status", "status"]),
     ]:
-        parts += [_nulls(tables[table], table, c) for c in cols]
-    parts.append(
-        feedbacks.where(F.col("score").isNull() | ~F.col("score").isin(1, -1)).select(
-            F.lit("feedbacks").alias("table_name"), F.col("id").alias("row_id"), F.lit("BAD_SCORE").alias("check")
-        )
-    )
+        parts.append(_failed(tables[table], table, {f"NULL_{c.upper()}": F.col(c).isNull() for c in cols}))
+    parts.append(_failed(feedbacks, "feedbacks", {"BAD_SCORE": F.col("score").isNull() | ~F.col("score").isin(1, -1)}))
     return reduce(DataFrame.unionByName, parts).distinct()
 
 

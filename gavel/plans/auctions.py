@@ -31,19 +31,17 @@ def resolve_bids(spark: SparkSession, location: str, as_of: datetime = LOG_END_A
 def bid_ledger(spark: SparkSession, location: str, as_of: datetime = LOG_END_AS_OF) -> DataFrame:
     """The ledger after the log, written as a table partitioned by day.
 
-    Rows are range-partitioned on (day, product) before the write, so each
-    task writes a contiguous slice (few files per day) and a busy day is
-    split across tasks. Entries derive from bid ids and command seqs, so a
+    Rows are brought together by day before the write, and busy days are split
+    across tasks, so there are few files per day. Entries derive from bid ids and command seqs, so a
     rerun writes the same entries."""
     from pyspark.sql import functions as F
 
     res = resolution(spark, location, as_of)
     ledger = res.ledger()
     out = new_output_dir(spark, "bid_ledger")
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     (
         ledger.withColumn("day", F.to_date("time"))
-        .repartitionByRange(n, "day", "product_id")
+        .hint("rebalance", "day")
         .write.mode("overwrite")
         .partitionBy("day")
         .parquet(out)
@@ -78,16 +76,10 @@ def hot_auctions_leaderboard(spark: SparkSession, location: str, as_of: datetime
 
 def settle_auctions(spark: SparkSession, location: str, as_of: datetime = SNAPSHOT_AS_OF) -> DataFrame:
     """Close overdue auctions of the snapshot; writes the settled snapshot as a new table."""
-    from pyspark.sql import functions as F
-
     t = load_tables(spark, location)
-    settled = bidding.settle_auctions(t.products, as_of)
     out = new_output_dir(spark, "settled_products")
-    snapshot = t.products.join(settled.select(F.col("product_id").alias("id"), "new_status"), "id").withColumn(
-        "status", F.col("new_status")
-    ).drop("new_status")
-    snapshot.write.mode("overwrite").parquet(out)
-    return settled
+    t.products.withColumn("status", bidding.settled_status(as_of)).write.parquet(out)
+    return bidding.settle_auctions(t.products, as_of)
 
 
 def apply_bans(spark: SparkSession, location: str) -> DataFrame:
