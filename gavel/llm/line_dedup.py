@@ -1,15 +1,17 @@
-"""Removes passages of several lines that the corpus holds more than once.
+"""Removes passages that the corpus holds more than once.
 
-Lines are hashed, and each pair of neighbouring line hashes gives a rolling
-hash; a line at which that hash has a local minimum starts a chunk. The
-boundaries depend on the lines around them only, so a passage is cut alike in
-every document, whatever stands before it. Chunks of at least two lines are
-first matched by hash; of those that match, the bytes are compared, and every
-chunk but its first occurrence (smallest doc_id, then position) is removed.
+A passage is two neighbouring lines, or one line of 50 words or more. Pairs
+overlap, so whatever two texts share is found line by line, wherever it stands
+and however short it is. Passages are first matched by hash; of those that
+match, the bytes are compared, and all but the first occurrence (smallest
+doc_id, then position) are removed. What is removed is their union, so a line
+goes only if an earlier place has it too, and every line stays somewhere.
 
-Everything runs on DataFrame functions. Null texts stay null; blank chunks are
-never removed; a text may become empty, its row stays. Documents equal in id
-and text are one document: all of its copies keep and lose the same chunks.
+Blank lines belong to the line before them: they don't part neighbours, are
+never a passage, and go with their line. Everything runs on DataFrame
+functions. Null texts stay null; a text may become empty, its row stays.
+Documents equal in id and text are one document: all of its copies keep and
+lose the same lines.
 """
 
 from __future__ import annotations
@@ -17,61 +19,65 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gavel.llm.tables import read_table, same_document, text_hash
+from gavel.llm.tables import checkpoint_only, read_table, same_document, text_hash
 from gavel.session import checkpoint_root
 
-#: A chunk is one number: its first line * SHIFT + its number of lines.
-SHIFT = 1 << 31
-ROLLED = "transform(hashes, (h, i) -> xxhash64(get(hashes, i - 1), h))"
-STARTS = """filter(sequence(0, size(rolled) - 1), i -> i = 0 or (
-    i > 1 and get(rolled, i) < get(rolled, i - 1) and get(rolled, i) < get(rolled, i + 1)))"""
-CHUNKS = f"transform(starts, (s, k) -> s * {SHIFT}L + coalesce(get(starts, k + 1), size(lines)) - s)"
-#: lines is named twice so that the optimizer doesn't move split() into the loop over chunks.
-CHUNK_TEXT = f"array_join(slice(lines, int(c div {SHIFT}L) + 1, least(int(c % {SHIFT}L), size(lines))), '\\n')"
+#: Ends a line if the next one isn't blank; so each block is a line with the blank lines after it.
+BLOCK_END = r"\n(?=[^\S\n]*\S)"
+#: Matches lines of 50 words. Chinese and Japanese have no spaces: each character counts.
+LONG_LINE = r"^\s*+(?:(?:[\p{IsHan}\p{IsHiragana}\p{IsKatakana}]|[^\s\p{IsHan}\p{IsHiragana}\p{IsKatakana}]++)\s*+){50}"
+#: Doesn't match blank lines, with which only a text's first block can begin.
+FILLED_LINE = r"^[^\S\n]*\S"
+#: A passage is one number: its first block * 2, and 1 more if it is a pair.
+FIRST_LINE = "substring_index(get(blocks, int({} div 2)), '\\n', 1)"
+PASSAGE = f"if(p % 2 = 0, {FIRST_LINE.format('p')}, concat(get(blocks, int(p div 2)), '\\n', {FIRST_LINE.format('(p + 2)')}))"
 
 
-def _with_chunks(rows: DataFrame) -> DataFrame:
-    """Adds ``lines`` and ``chunks`` of the column ``text``."""
-    return (
-        rows.withColumn("lines", F.split("text", "\n"))
-        .withColumn("hashes", F.expr("transform(lines, line -> xxhash64(line))"))
-        .withColumn("rolled", F.expr(ROLLED))
-        .withColumn("starts", F.expr(STARTS))
-        .withColumn("chunks", F.expr(CHUNKS))
-    )
+def _passages(rows: DataFrame, numbers: str) -> DataFrame:
+    """row_id, row_hash, number and text of the passages that the expression ``numbers`` lists."""
+    found = rows.withColumn("blocks", F.split("text", BLOCK_END)).withColumn("numbers", F.expr(numbers))
+    return found.select("row_id", "row_hash", F.inline(F.expr(f"transform(numbers, p -> struct(p as number, {PASSAGE} as passage))")))
 
 
-def repeated_chunks(documents: DataFrame) -> DataFrame:
-    """row_id, row_hash and ``gone``, the chunks to remove, of documents that lose any."""
-    rows = documents.select(F.col("doc_id").alias("row_id"), text_hash().alias("row_hash"), "text")
-    passages = F.expr(f"transform(filter(chunks, c -> c % {SHIFT}L > 1), c -> struct(c as chunk, {CHUNK_TEXT} as passage))")
-    found = (
-        _with_chunks(rows).select("row_id", "row_hash", F.inline(passages))
-        .where(F.col("passage").rlike(r"\S")).withColumn("key", F.xxhash64("passage"))
-    )
-    place = F.xxhash64("row_id", "row_hash", "chunk")
-    often = found.groupBy("key").agg(F.min(place).alias("a"), F.max(place).alias("b")).where("a <> b").select("key")
-    matched = found.join(often, "key", "left_semi").checkpoint()
-    place = F.struct("row_id", "chunk", "row_hash")
+def repeated_lines(documents: DataFrame) -> DataFrame:
+    """row_id, row_hash and ``gone``, the blocks to remove, of documents that lose any."""
+    rows = documents.select(F.col("doc_id").alias("row_id"), text_hash().alias("row_hash"), "text").where("text is not null")
+    pairs_and_lines = "sequence(0, 2 * size(blocks) - 2)"
+    is_passage = F.when(F.col("number") % 2 == 0, F.col("passage").rlike(LONG_LINE)).otherwise(F.col("passage").rlike(FILLED_LINE))
+    every = _passages(rows, pairs_and_lines).where(is_passage)
+    hashed = every.select("row_id", "row_hash", "number", F.xxhash64("passage").alias("key"))
+    place = F.xxhash64("row_id", "row_hash", "number")
+    often = hashed.groupBy("key").agg(F.min(place).alias("a"), F.max(place).alias("b")).where("a <> b").select("key")
+    shared = checkpoint_only(
+        hashed.join(often, "key", "left_semi").groupBy("row_id", "row_hash").agg(F.collect_set("number").alias("shared")))
+
+    texts = rows.join(shared, same_document(rows, shared)).select(rows["row_id"], rows["row_hash"], "text", "shared")
+    matched = checkpoint_only(_passages(texts, "shared").withColumn("key", F.xxhash64("passage")))
+    place = F.struct("row_id", "number", "row_hash")
     first = matched.groupBy("key", "passage").agg(F.min(place).alias("first"))
-    later = matched.join(first, ["key", "passage"]).where(~place.eqNullSafe(F.col("first")))
-    return later.groupBy("row_id", "row_hash").agg(F.collect_set("chunk").alias("gone"))
+    # In a line that is repeated at once, the second pair shares a line with the first.
+    overlaps = F.struct("row_id", F.col("number") - 2, "row_hash").eqNullSafe(F.col("first")) & (F.col("number") % 2 == 1)
+    later = matched.join(first, ["key", "passage"]).where(~place.eqNullSafe(F.col("first")) & ~overlaps)
+    blocks = F.explode(F.expr("sequence(int(number div 2), int((number + number % 2) div 2))"))
+    return later.select("row_id", "row_hash", blocks.alias("block")).groupBy("row_id", "row_hash").agg(F.collect_set("block").alias("gone"))
 
 
 def remove_repeats(documents: DataFrame, removed_column: str | None = None) -> DataFrame:
-    """The documents without their repeated chunks; ``removed_column`` adds the number of lines removed."""
+    """The documents without their repeated passages; ``removed_column`` adds the number of lines removed."""
     checkpoint_root(documents.sparkSession)
     rows = documents.select(
         F.struct(*(documents[c] for c in documents.columns)).alias("row"),
         F.col("doc_id").alias("row_id"), text_hash().alias("row_hash"),
     )
-    gone = repeated_chunks(documents)
+    gone = checkpoint_only(repeated_lines(documents))
     joined = rows.join(gone, same_document(rows, gone), "left").select("row", "gone", F.col("row.text").alias("text"))
-    kept = F.expr(f"array_join(transform(array_except(chunks, gone), c -> {CHUNK_TEXT}), '\\n')")
-    cleaned = _with_chunks(joined).withColumn("text", F.when(F.col("gone").isNull(), F.col("text")).otherwise(kept))
-    lines = F.expr(f"aggregate(coalesce(gone, array()), 0L, (n, c) -> n + c % {SHIFT}L)")
+    # blocks is named twice so that the optimizer doesn't move split() into the loop over blocks.
+    kept = F.expr("array_join(transform(array_except(sequence(0, size(blocks) - 1), gone), b -> get(blocks, b)), '\\n')")
+    lines = F.expr("aggregate(coalesce(gone, array()), 0L, (n, b) -> n + if(b < size(blocks), size(split(get(blocks, b), '\\n')), 0))")
+    cleaned = joined.withColumn("blocks", F.when(F.col("gone").isNotNull(), F.split("text", BLOCK_END)))
+    cleaned = cleaned.select("row", F.when(F.col("gone").isNull(), F.col("text")).otherwise(kept).alias("text"), lines.alias("removed"))
     columns = [F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in documents.columns]
-    return cleaned.select(*columns, *([lines.alias(removed_column)] if removed_column else []))
+    return cleaned.select(*columns, *([F.col("removed").alias(removed_column)] if removed_column else []))
 
 
 def deduplicated_lines(spark: SparkSession, location: str) -> DataFrame:

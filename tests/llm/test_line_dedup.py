@@ -1,5 +1,7 @@
 """Repeated passages go but for their first occurrence; everything else stays as it was."""
 
+import pytest
+
 from gavel.llm.line_dedup import remove_repeats
 
 
@@ -25,6 +27,23 @@ def test_passage_is_found_at_any_offset(spark):
         assert [x for x in before if x in after] == after
 
 
+@pytest.mark.parametrize("n", [1, 2, 3, 4, 5])
+def test_short_passage_amid_other_lines(spark, n):
+    passage = [" ".join(f"word{k}x{j}" for j in range(50)) for k in range(n)]
+    rows = [(i, "\n".join([*own_lines(i, i + 2), *passage, *own_lines(-i - 1)]), "x") for i in range(6)]
+    got = {r["doc_id"]: r for r in cleaned(spark, rows)}
+    assert got[0]["text"] == rows[0][1]
+    for i in range(1, 6):
+        assert got[i]["text"] == "\n".join([*own_lines(i, i + 2), *own_lines(-i - 1)]) and got[i]["removed"] == n
+
+
+def test_what_is_one_passage(spark):
+    texts = ["a\n\nb\nc", "own\n\na\n\nb\n\nend", "b\n\nx", "b\n\ny", "la\nla\nla", "字" * 50, "字" * 50 + "\nz", "字" * 49, "字" * 49,
+             "\n\nHello\n1", "\n\nHello\n2"]
+    got = {r["doc_id"]: r["text"] for r in cleaned(spark, [(i, t, "x") for i, t in enumerate(texts)])}
+    assert got == dict(enumerate(texts)) | {1: "own\n\nend", 6: "z"}
+
+
 def test_odd_rows(spark):
     rows = [(1, None, None), (2, "", None), (None, "a\nb\n\n", None), (3, "\n\n\n\n", "x"), (4, "\n\n\n\n", "x"),
             (5, "one line", "x"), (6, "one line", "x"), (7, "p\nq", "x"), (7, "p\nq", "x"), (8, "p\nq", "x")]
