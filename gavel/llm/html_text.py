@@ -6,7 +6,9 @@ main text. The smallest density between it and the body is the threshold at
 which other parts of the page beside that path belong to it too.
 
 Parts that say what they are (menus, footers, forms, adverts, comments, by tag,
-class, id or role) are left out first. Each block becomes one line of text;
+class, id or role) are left out first, unless they hold the article or, on a page
+without one, most of the text outside links: then the name describes a layout or
+a topic. Each block becomes one line of text;
 blocks are joined by an empty line. A null or empty page has an empty text.
 """
 
@@ -33,30 +35,73 @@ INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kb
                    "strong sub sup time tt u var wbr img".split())
 #: Elements that end when one of the listed ones begins.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
-ASIDE_TAGS = frozenset("nav footer aside form button select head dialog menu".split())
+ASIDE_TAGS = frozenset("nav footer aside form dialog menu".split())
+#: Elements that never hold an article.
+CONTROL_TAGS = frozenset("button select head".split())
 ASIDE_NAMES = frozenset("ad ads advert advertisement banner sidebar menu nav navigation navbar footer comment comments "
                         "cookie cookies notice promo sponsored share social related newsletter popup breadcrumb "
                         "breadcrumbs disqus contentinfo complementary".split())
+#: Words that may stand beside those in one name, as in site-footer; others change what it says, as in no-sidebar.
+PLACE_WORDS = frozenset("site page main global top bottom left right primary secondary inner outer list item items section box "
+                        "bar block container wrapper wrap widget area links buttons icons slot unit".split())
 
 
 class Node:
-    __slots__ = ("tag", "parent", "children", "chars", "link_chars", "tags", "links", "density")
+    __slots__ = ("tag", "parent", "children", "aside", "plain", "hidden", "chars", "link_chars", "tags", "links", "density")
 
     def __init__(self, tag: str, parent: Node | None):
         self.tag, self.parent, self.children = tag, parent, []
+        self.aside = self.hidden = False
+        self.plain = 0  # characters outside links and controls
         self.chars = self.link_chars = self.tags = self.links = 0
         self.density = 0.0
 
 
+def says_aside(attributes: str) -> bool:
+    """Whether a class name, the id or the role of an element names an aside part."""
+    for name in " ".join(m.strip("\"'") for m in NAMES.findall(attributes)).lower().split():
+        words = set(re.findall("[a-z]+", name))
+        if words & ASIDE_NAMES and words <= ASIDE_NAMES | PLACE_WORDS:
+            return True
+    return False
+
+
+def hide_asides(root: Node, blocks: list[list[tuple[Node, str]]]) -> None:
+    """Marks the aside parts with all they hold, and takes them out of the tree."""
+    nodes, inside = [root], set()
+    for node in nodes:
+        nodes.extend(node.children)
+        node.hidden = node.tag in CONTROL_TAGS or node is not root and node.parent.hidden
+        if node.aside or id(node.parent) in inside:
+            inside.add(id(node))
+    outside = 0
+    for block in blocks:
+        for node, text in block:
+            if not node.hidden:
+                node.plain += len(text.strip())
+                outside += len(text.strip()) * (id(node) not in inside)
+    for node in reversed(nodes[1:]):
+        if node.tag != "a":
+            node.parent.plain += node.plain
+    articles = [n for n in nodes if n.tag in ("article", "main") and n.plain]
+    largest = max((n.plain for n in articles), default=0)
+    articles = [n for n in articles if 2 * n.plain > largest and (id(n) not in inside or n.plain > outside)]
+    holders = {id(a) for n in articles for a in above(n)}
+    for node in nodes[1:]:
+        needed = id(node) in holders if articles else 2 * node.plain > root.plain
+        node.hidden |= node.parent.hidden or node.aside and not needed
+    for node in nodes:
+        node.children = [c for c in node.children if not c.hidden]
+
+
 def parse(html: str) -> tuple[Node, list[tuple[Node, list[tuple[Node, str]]]]]:
     """The page's tree without its aside parts, and its blocks: each a list of (node, text)."""
     root = at = Node("body", None)
     blocks: list[list[tuple[Node, str]]] = [[]]
-    hidden: Node | None = None
     end = 0
 
     def text(part: str) -> None:
-        if part and hidden is None:
+        if part:
             blocks[-1].append((at, unescape(part)))
 
     for token in TOKEN.finditer(html):
@@ -83,19 +128,13 @@ def parse(html: str) -> tuple[Node, list[tuple[Node, list[tuple[Node, str]]]]]:
                 node = node.parent
             if node is not root and node.tag in stops:
                 at = node.parent
-            if hidden is not None and not within(at, hidden):
-                hidden = None
             at = Node(tag, at)
             at.parent.children.append(at)
-            names = {n for m in NAMES.findall(attributes) for n in re.split(r"[^a-z]+", m.lower())}
             site_header = tag == "header" and not any(n.tag in ("article", "main") for n in above(at))
-            if hidden is None and (tag in ASIDE_TAGS or site_header or names & ASIDE_NAMES):
-                hidden = at
-                at.parent.children.pop()
-        if hidden is not None and not within(at, hidden):
-            hidden = None
+            at.aside = tag in ASIDE_TAGS or site_header or says_aside(attributes)
     text(html[end:])
-    return root, blocks
+    hide_asides(root, blocks)
+    return root, [[(n, t) for n, t in block if not n.hidden] for block in blocks]
 
 
 def above(node: Node | None):
@@ -104,10 +143,6 @@ def above(node: Node | None):
         node = node.parent
 
 
-def within(node: Node, top: Node) -> bool:
-    return any(n is top for n in above(node))
-
-
 def measure(root: Node, blocks: list[list[tuple[Node, str]]]) -> list[Node]:
     """All nodes, parents first, with their composite densities."""
     for block in blocks:

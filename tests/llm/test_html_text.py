@@ -15,6 +15,12 @@ MENU = "<ul>" + "".join(f'<li><a href="/{i}">Part {i}</a></li>' for i in range(9
     (f"<script>var a='</p>{LONG}'</script><style>p{{}}</style><!-- {LONG} --><p>{LONG}</p>", LONG),
     (f"<article><p>{LONG}</p><div class='comments'><p>{LONG}{LONG}</p></div><form>{LONG}</form><p>{LONG}", f"{LONG}\n\n{LONG}"),
     ("<p>1 < 2 and <a title='x > y'>3</a></p>", "1 < 2 and 3"),
+    (f"<div class='content no-sidebar'><p>{LONG}</p></div><div class='site-footer'>{LONG[:40]}</div>", LONG),
+    (f"<article class='post category-social'><p>{LONG}</p></article><footer>{LONG * 2}</footer>", LONG),
+    (f"<div><p>{LONG}</p></div><div class=related><article>{LONG[:50]}</article></div>", LONG),
+    (f"<form id=menu><article class=social><p>{LONG}</p><select><option>{LONG}</select></article></form><footer>{LONG}</footer>", LONG),
+    (f"<div class=banner><p>{LONG}</p><p>{LONG}</p></div><nav>{MENU * 9}</nav>", f"{LONG}\n\n{LONG}"),
+    (f"<main><article><p>{LONG}</p></article><div id=comments><p>{LONG * 5}</p></div></main>", LONG),
     (f"<header>{LONG}</header><main><header><h1>Own</h1></header><p>{LONG}</p></main>", f"Own\n\n{LONG}"),
 ])
 def test_main_text(html, text):
