@@ -9,7 +9,8 @@ monotone queue gives in constant time.
 Each task packs the documents it reads as they come, a million tokens at a
 time, so nothing is shuffled and memory doesn't grow with the input. What is
 left at a task's end goes into sequences of a power of two, which need no
-padding. Null and empty texts are documents of one end token.
+padding. Null and empty texts are documents of one end token. Where a text holds
+the vocabulary's own end mark, that is one token, as the vocabulary defines it.
 """
 
 from __future__ import annotations
@@ -36,6 +37,8 @@ FREE_CUT = 32
 PENALTIES = np.array([0, 0, 2, 6])
 #: How the byte-level vocabulary splits text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: The vocabulary's only added token; its id follows those of the merged ones.
+END_MARK = "<|endoftext|>"
 PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, ids binary"
 
 
@@ -48,13 +51,15 @@ class Encoder(dict):
 
         with open(rank_file, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self.encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
-        self.closes = np.zeros(max(ranks.values()) + 1, bool)
+        self.encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={END_MARK: max(ranks.values()) + 1})
+        self.closes = np.zeros(self.encoding.n_vocab, bool)
         self.closes[[i for t, i in ranks.items() if t.endswith((b".", b"!", b"?")) or b"\n" in t]] = True
+        self.closes[-1] = True
         self.most = most
 
     def plain(self, text: str) -> bytes:
-        return np.array(self.encoding.encode_ordinary(text), "<u4").tobytes()
+        ids = self.encoding.encode(text, allowed_special="all") if END_MARK in text else self.encoding.encode_ordinary(text)
+        return np.array(ids, "<u4").tobytes()
 
     def __missing__(self, word: str) -> bytes:
         ids = self.plain(" " + word)

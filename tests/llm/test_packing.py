@@ -14,12 +14,11 @@ def test_round_trip(spark):
         pytest.skip("TOKENIZER_DIR is not set")
     from tokenizers import Tokenizer
 
-    texts = ["", None, "One. Two  three\n four", "don't <|endoftext|> 12", " a", "ü" * 500, "x y. " * 9000, "long" * 9000]
+    texts = ["", None, "One. Two  three\n four", "don't <|endoftext|> 12", "a.<|endoftext|>b  <|endoftext|>\n<|endoftext|><|endoftext|> <|endoftext", "<|endoftext|>", " a", "ü" * 500, "x y. " * 9000, "long" * 9000]
     texts += [f"Sentence {i} of {i * 7} words, and more. " * (i % 9) for i in range(300)]
     documents = spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)], "doc_id long, text string, ids int").coalesce(2)
     pieces = p.pack(documents).collect()
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     found: dict[int, list] = {}
     for r in sorted(pieces, key=lambda r: (r["doc_id"], r["start"])):
         ids = found.setdefault(r["doc_id"], [])
