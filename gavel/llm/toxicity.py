@@ -36,6 +36,8 @@ from gavel.session import checkpoint_root
 LABELLED = 20_000
 #: How sure a word's tie to toxic texts must be (the root of twice its log-likelihood ratio, as in standard errors), and the prior's weight in words.
 CERTAIN, PRIOR = 5.0, 1_000.0
+#: Log-odds from which on a word tells something; common words always differ a little.
+TELLING = 1.0
 #: Letters of the shortest beginning that may stand for a word.
 STEM = 4
 #: Score of a word that tells nothing: as if four in ten words of a toxic passage were telling.
@@ -119,9 +121,9 @@ class Scorer:
         words, found = self.segments(text)
         evidence, best = 0.0, 0
         for count, (*_, score) in enumerate(found, 1):
-            expected = words * self.often * math.exp(-self.rate * score)
-            if count > expected:  # a bound on the logarithm of the Poisson tail
-                unlikely = count * math.log(count / expected) - count + expected
+            expected = math.log(words * self.often) - self.rate * score
+            if math.log(count) > expected:  # a bound on the logarithm of the Poisson tail
+                unlikely = count * (math.log(count) - expected) - count + math.exp(expected)
                 evidence, best = max((evidence, best), (unlikely, count))
         return evidence, sorted(found[:best]) if evidence > -math.log(CHANCE) else []
 
@@ -162,7 +164,7 @@ def telling_words(marked: DataFrame) -> dict[str, float]:
     in_toxic, in_clean = (F.col("toxic") + prior) / (toxic + PRIOR), (F.col("clean") + prior) / (clean + PRIOR)
     odds = F.log(in_toxic / (1 - in_toxic)) - F.log(in_clean / (1 - in_clean))
     unlike = sum(F.col(c) * F.log(F.greatest(F.col(c), F.lit(0.5)) / (n * p)) for c, p in (("toxic", share), ("clean", 1 - share)))
-    telling = every.where((odds > 0) & (2 * unlike > CERTAIN**2)).select("word", odds.alias("odds"))
+    telling = every.where((odds > TELLING) & (2 * unlike > CERTAIN**2)).select("word", odds.alias("odds"))
     return {r["word"]: r["odds"] for r in telling.collect()}  # words of LABELLED documents
 
 
