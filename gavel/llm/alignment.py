@@ -18,9 +18,11 @@ give back byte for byte. Rows keep their number, whatever repeats.
 
 from __future__ import annotations
 
+import itertools
 import os
 import re
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +35,7 @@ from gavel.session import checkpoint_root
 
 FREQUENT = 300_000
 #: Characters aligned at once, pairs counted before they are passed on, and words whose pieces are remembered.
-SLICE, COUNTED, REMEMBERED = 500_000, 2_000_000, 300_000
+SLICE, COUNTED, REMEMBERED = 500_000, 2_000_000, 700_000
 SPACED_WORD = re.compile(" +[^ ]*")
 SEPARATORS = (b",", b"|", b";", b"")
 ALIGNED = ("doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, groups string, "
@@ -44,12 +46,12 @@ class ByteVocabulary(Encoder):
     """Text to ids of vocabulary A."""
 
     def __init__(self, rank_file: str):
-        super().__init__(rank_file)
+        super().__init__(rank_file, REMEMBERED)
         sizes = {i: len(t) for t, i in self.encoding._mergeable_ranks.items()}
         self.sizes = np.array([sizes.get(i, 0) for i in range(self.encoding.n_vocab)])
 
     def plain(self, text: str) -> bytes:
-        return np.array(self.encoding.encode_ordinary(text), "<u4").tobytes()
+        return array("I", self.encoding.encode_ordinary(text)).tobytes()
 
 
 class PieceVocabulary(dict):
@@ -65,27 +67,36 @@ class PieceVocabulary(dict):
         self.sizes = np.array(list(map(len, self.bytes)))
         self.space = model.piece_to_id("▁")
 
-    def __missing__(self, word: str) -> bytes | None:
-        found = self.model.encode(word) if word else [self.space]
-        same = b"".join(map(self.bytes.__getitem__, found)) == b" " + word.encode()
-        ids = np.array(found, "<u4").tobytes() if same else None
-        if len(word) < 50:
-            if len(self) >= REMEMBERED:
-                self.clear()
-            self[word] = ids
-        return ids
-
-    def ids(self, text: str) -> np.ndarray | None:
-        words = [w[1:] for w in SPACED_WORD.findall(" " + text)] if "  " in " " + text else text.split(" ")
-        words = list(map(self.__getitem__, words))
-        return None if None in words else np.frombuffer(b"".join(words), "<u4")
+    def encode(self, words: list[str]) -> None:
+        """Adds words, all at once; an empty one is a space."""
+        found = self.model.encode(words, num_threads=1)
+        found = [ids or [self.space] for ids in found]
+        same = self.spell(itertools.chain.from_iterable(found)) == (" " + " ".join(words)).encode()
+        for word, ids in zip(words, found):
+            self[word] = array("I", ids).tobytes() if same or self.spell(ids) == b" " + word.encode() else None
+
+    def spell(self, ids: Iterable[int]) -> bytes:
+        return b"".join(map(self.bytes.__getitem__, ids))
+
+    def ids(self, texts: list[str | None]) -> list[np.ndarray | None]:
+        """The ids of each text; None for those without any."""
+        split = [[] if not t else [w[1:] for w in SPACED_WORD.findall(" " + t)] if "  " in " " + t else t.split(" ") for t in texts]
+        words = set(itertools.chain.from_iterable(split))
+        if len(self) + len(words) > REMEMBERED:
+            self.clear()
+        self.encode(list(words - self.keys()))
+        found = [list(map(self.__getitem__, some)) for some in split]
+        for word in words:
+            if len(word) > 50:
+                del self[word]
+        return [None if not some or None in some else np.frombuffer(b"".join(some), np.uint32) for some in found]
 
 
 class Alignment:
     """The aligned tokens of some texts; ``ends`` has each text's last position in bytes."""
 
     def __init__(self, a: list[np.ndarray], b: list[np.ndarray], a_sizes: np.ndarray, b_sizes: np.ndarray):
-        self.ids = np.concatenate([np.array([], "<u4"), *a, *b])
+        self.ids = np.concatenate([np.array([], np.uint32), *a, *b])
         self.n_a, self.n_b = np.array(list(map(len, a)), np.int64), np.array(list(map(len, b)), np.int64)
         cut = self.n_a.sum()
         ends = np.concatenate([np.cumsum(a_sizes[self.ids[:cut]]), np.cumsum(b_sizes[self.ids[cut:]])])
@@ -133,19 +144,22 @@ class Aligner:
     def names(self) -> list[bytes]:
         return [b"%d%s" % (i, s) for i in range(max(len(self.a.sizes), len(self.b.sizes))) for s in SEPARATORS]
 
-    def align(self, texts: Iterator[str | None]) -> Iterator[Alignment]:
-        none = np.array([], "<u4")
-        a, b, size = [], [], 0
+    def align(self, texts: Iterable[str | None]) -> Iterator[Alignment]:
+        some, size = [], 0
         for text in texts:
-            ids = self.b.ids(text) if text else None
-            a.append(none if ids is None else self.a.ids(" " + text))
-            b.append(none if ids is None else ids)
+            some.append(text)
             size += len(text or "") + 100
             if size > SLICE:
-                yield Alignment(a, b, self.a.sizes, self.b.sizes)
-                a, b, size = [], [], 0
-        if a:
-            yield Alignment(a, b, self.a.sizes, self.b.sizes)
+                yield self.aligned(some)
+                some, size = [], 0
+        if some:
+            yield self.aligned(some)
+
+    def aligned(self, texts: list[str | None]) -> Alignment:
+        none = np.array([], np.uint32)
+        b = self.b.ids(texts)
+        a = [none if ids is None else self.a.ids(" " + text) for text, ids in zip(texts, b)]
+        return Alignment(a, [none if ids is None else ids for ids in b], self.a.sizes, self.b.sizes)
 
 
 def link_counts(documents: DataFrame, rank_file: str | None = None, model_file: str | None = None) -> DataFrame:
