@@ -37,9 +37,11 @@ def toggle_watchlists(watchlists: DataFrame, clicks: DataFrame, products: DataFr
 
 
 def watchlist_cards(watchlists: DataFrame, cards: DataFrame, products: DataFrame) -> DataFrame:
-    """Each watched product's card for each user, with its place in the user's list, newest product first."""
-    newest = Window.partitionBy("user_id").orderBy(F.col("listed_at").desc_nulls_last(), F.col("product_id").desc())
-    listed = cards.join(products.select(F.col("id").alias("product_id"), F.col("created_at").alias("listed_at")), "product_id")
+    """Each watched product's card for each user, with its place in the user's list, newest product first (unknown dates before all).
+    Without a primary image, the product's own thumbnail is shown."""
+    newest = Window.partitionBy("user_id").orderBy(F.col("listed_at").desc_nulls_first(), F.col("product_id").desc())
+    own = products.select(F.col("id").alias("product_id"), F.col("created_at").alias("listed_at"), F.col("thumbnail").alias("own_thumbnail"))
+    listed = cards.join(own, "product_id").withColumn("thumbnail", F.coalesce("thumbnail", "own_thumbnail"))
     watched = watchlists.select("user_id", "product_id").distinct().join(listed, "product_id")
     return watched.withColumn("position", F.row_number().over(newest)).select("user_id", "position", *cards.columns)
 
@@ -86,7 +88,9 @@ def upgrade_workflow(requests: DataFrame, changes: DataFrame, users: DataFrame)
     decision stands, but one approval is enough to make the user a seller (``makes_seller``). A decision counts
     if it isn't earlier than its request, and comes first if a new request has the same time."""
     stored = requests.select(F.col("id").alias("request_id"), "user_id", "reason", "status", "created_at", F.lit(True).alias("stored"))
-    asked = changes.where(F.col("kind") == "ASK_UPGRADE").dropDuplicates(["upgrade_id"]).select(
+    asked = changes.where((F.col("kind") == "ASK_UPGRADE") & F.col("upgrade_id").isNotNull()).groupBy("upgrade_id").agg(
+        F.min(F.struct("ts", "change_id", "user_id", "text")).alias("first")).select("upgrade_id", "first.*")
+    asked = asked.select(
         F.col("upgrade_id").alias("request_id"), "user_id", F.col("text").alias("reason"), F.lit("PENDING").alias("status"),
         F.col("ts").alias("created_at"), F.lit(False).alias("stored"))
     every = stored.unionByName(asked.join(stored.select("request_id"), "request_id", "left_anti"))
@@ -146,11 +150,17 @@ def append_descriptions(products: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def cancel_transactions(changes: DataFrame, products: DataFrame, orders: DataFrame) -> DataFrame:
-    """Sales that their seller cancels: sold, with a winner and not paid. The winner's rating falls by one, once a sale."""
-    asked = changes.where(F.col("kind") == "CANCEL_SALE").groupBy("product_id", F.col("user_id").alias("seller_id")).agg(F.min("ts").alias("cancelled_at"))
-    sold = products.where((F.col("status") == "SOLD") & F.col("winner_id").isNotNull()).select(F.col("id").alias("product_id"), "seller_id", "winner_id")
+    """Sales that their seller cancels: not paid, with a winner, and sold or past the deadline by the time of the request.
+
+    The first such request counts; the winner's rating falls by one, even if they were rated already."""
+    asked = changes.where(F.col("kind") == "CANCEL_SALE").select("product_id", F.col("user_id").alias("seller_id"), "ts")
+    sales = products.where(F.col("winner_id").isNotNull()).select(
+        F.col("id").alias("product_id"), "seller_id", "winner_id", F.col("status").alias("sale"), "end_time")
+    awaits_payment = F.col("sale").isin("ACTIVE", "EXPIRED") & (F.col("end_time") < F.col("ts"))
     paid = orders.where(F.col("payment_status") == "PAID").select("product_id")
-    return asked.join(sold, ["product_id", "seller_id"]).join(paid, "product_id", "left_anti").select(
+    valid = asked.join(sales, ["product_id", "seller_id"]).where((F.col("sale") == "SOLD") | awaits_payment)
+    first = valid.groupBy("product_id", "seller_id", "winner_id").agg(F.min("ts").alias("cancelled_at"))
+    return first.join(paid, "product_id", "left_anti").select(
         "product_id", "seller_id", "winner_id", F.lit("CANCELLED").alias("status"), F.lit(-1).alias("winner_score"), "cancelled_at")
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gavel.operators import maintenance
+from gavel.operators import images, maintenance
 from gavel.session import new_output_dir
 from gavel.sources.tables import load_tables
 
@@ -43,3 +43,8 @@ def ingest_listings(spark: SparkSession, location: str) -> DataFrame:
     t = load_tables(spark, location)
     listings = maintenance.listings_from_products(t.products, t.product_images)
     return maintenance.ingest_listings(listings, t.users)
+
+
+def image_manifest(spark: SparkSession, location: str) -> DataFrame:
+    """What becomes of every uploaded image file."""
+    return images.image_manifest(load_tables(spark, location).image_files)

@@ -99,6 +99,7 @@ ACTIVITY_TABLES: dict[str, T.StructType] = {
         ("upgrade_id", L), ("category_id", L), ("parent_id", L), ("category_name", S), ("email", S), ("full_name", S),
         ("address", S), ("dob", T.DateType()), ("text", S), ("approved", T.BooleanType()), ("code", S),
     ),
+    "image_files": _struct(("file_id", L), ("file_name", S), ("uploaded_at", TS), ("content", T.BinaryType())),
 }
 
 # The key column of each table (its first column).

@@ -19,7 +19,8 @@ def at(minutes):
 
 def products(spark):
     rows = [(1, 10, 100, "SOLD", 20, 5, "old"), (2, 10, None, "ACTIVE", None, None, None), (3, 11, 100, "SOLD", 21, 0, "x"), (4, None, None, "SOLD", 20, 1, "")]
-    return spark.createDataFrame(rows, "id long, seller_id long, category_id long, status string, winner_id long, view_count long, description string")
+    rows = spark.createDataFrame(rows, "id long, seller_id long, category_id long, status string, winner_id long, view_count long, description string")
+    return rows.withColumn("end_time", F.lit(at(-60)))
 
 
 def test_toggles_flip_membership(spark):
@@ -51,6 +52,24 @@ def test_questions_texts_and_cancels(spark):
     assert [(r["product_id"], r["winner_id"], r["cancelled_at"]) for r in a.cancel_transactions(changes, products(spark), orders).collect()] == [(1, 20, at(1))]
 
 
+def test_overdue_auctions_can_be_cancelled(spark):
+    rows = [(1, 10, "ACTIVE", 20, at(5)), (2, 10, "EXPIRED", 20, at(5)), (3, 10, "ACTIVE", None, at(5)), (4, 10, "SOLD", None, at(5)),
+            (5, 10, "CANCELLED", 20, at(5)), (6, 10, "SOLD", 20, at(5))]
+    auctions = spark.createDataFrame(rows, "id long, seller_id long, status string, winner_id long, end_time timestamp")
+    asked = [(i * 10 + m, at(m), "CANCEL_SALE", 10, i, None, None) for i in range(1, 7) for m in (4, 5, 6, 7)]
+    orders = spark.createDataFrame([], "product_id long, payment_status string")
+    found = a.cancel_transactions(spark.createDataFrame(asked, CHANGES), auctions, orders).collect()
+    assert sorted((r["product_id"], r["cancelled_at"]) for r in found) == [(1, at(6)), (2, at(6)), (6, at(4))]
+
+
+def test_watched_cards_fall_back_to_the_products_thumbnail(spark):
+    own = spark.createDataFrame([(1, "own1", at(1)), (2, "own2", None), (3, None, at(2))], "id long, thumbnail string, created_at timestamp")
+    cards = spark.createDataFrame([(1, "primary"), (2, None), (3, None)], "product_id long, thumbnail string")
+    lists = spark.createDataFrame([(7, i, at(0)) for i in (1, 2, 3)], "user_id long, product_id long, created_at timestamp")
+    found = a.watchlist_cards(lists, cards, own).orderBy("position").collect()
+    assert [(r["product_id"], r["thumbnail"]) for r in found] == [(2, "own2"), (3, None), (1, "primary")]
+
+
 def test_funnel_and_ties(spark):
     bids = spark.createDataFrame([(1, 20), (1, 20), (1, None), (3, 20), (3, 21), (2, None), (99, 20), (4, 20)], "product_id long, bidder_id long")
     clicks = spark.createDataFrame([(1, "VIEW", 1), (1, "VIEW", 1), (2, "VIEW", 3), (3, "WATCH", 1), (4, "VIEW", 99)], "click_id long, kind string, product_id long")
@@ -64,7 +83,9 @@ def test_funnel_and_ties(spark):
 
 def test_prices_of_any_size(spark):
     cases = {"1234.5000001": "1.235 đ", "1234.5": "1.234 đ", "1235.5": "1.236 đ", "1e40": "10" + ".000" * 13 + " đ", "-1500": "-1.500 đ",
-             "0.2": "0 đ", "N/A": "N/A đ", "1.5e3": "1.500 đ", "10900000": "10.900.000 đ", "7" * 41 + ".9": "77" + ".777" * 13 + " đ", "0e50": "0 đ"}
+             "0.2": "0 đ", "N/A": "N/A đ", "1.5e3": "1.500 đ", "10900000": "10.900.000 đ", "7" * 41 + ".9": "77" + ".777" * 12 + ".778 đ",
+             "0e50": "0 đ", "-0.2": "0 đ", "1.4999999999999999999": "1 đ", "100000000000000000000.5": "100" + ".000" * 6 + " đ",
+             "999.5": "1.000 đ", "5e-1": "0 đ", "15e-1": "2 đ", "1e1000": "10" + ".000" * 333 + " đ", "1e-99999": "0 đ", "1e99999": "1e99999 đ"}
     rows = spark.createDataFrame([(k,) for k in cases], "raw string").select("raw", format_vnd(F.col("raw")).alias("f")).collect()
     assert {r["raw"]: r["f"] for r in rows} == cases
 

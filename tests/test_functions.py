@@ -43,7 +43,7 @@ def _tokens(text: str) -> list[str]:
 
 
 def test_search_tokens(spark):
-    texts = ["Đồng hồ PRO 16GB/512GB", "Tem cổ 95%", "  ", "ĐIỆN THOẠI điện thoại", "Café crème", "x-y_z"]
+    texts = ["Đồng hồ PRO 16GB/512GB", "Tem cổ 95%", "  ", "ĐIỆN THOẠI điện thoại", "Café crème", "x-y_z", "한국어 각 16GB"]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [list(r[0]) for r in df.select(token_set(F.col("t"))).collect()]
     assert got == [_tokens(t) for t in texts]
