@@ -37,6 +37,12 @@ BUCKET_ANCHORS = 100_000
 #: Texts that may share an anchor before the strings around it are grouped one by one.
 CROWD = 100_000
 NO_ID = (1 << 63) - 1
+#: Two independent hashes of a text name it. Anchors are looked up by the first alone: a clash there only adds anchors.
+TEXT = ["text_key", "text_check"]
+
+
+def text_names(text: Column) -> list[Column]:
+    return [F.xxhash64(text).alias("text_key"), F.xxhash64(F.lit("check"), text).alias("text_check")]
 
 
 def gram_hashes(text: np.ndarray) -> np.ndarray:
@@ -171,7 +177,7 @@ def _find(table: pa.Table) -> pa.Table:
     around = np.frombuffer(b"".join(table["around"].to_pylist()), np.uint8).reshape(-1, LEFT + WINDOW)
     left, right = covered(around, *(table[c].to_numpy() for c in ("before", "after", "owner")))
     hit = left >= 0
-    return pa.table({"text_key": table["text_key"], "places": table["places"], "left": pa.array(left, pa.int32()),
+    return pa.table({**{c: table[c] for c in TEXT}, "places": table["places"], "left": pa.array(left, pa.int32()),
                      "right": pa.array(right, pa.int32())}).filter(pa.array(hit))
 
 
@@ -182,7 +188,7 @@ def _find_crowded(around: DataFrame) -> DataFrame:
     strings = strings.withColumn("string", F.substring("around", LEFT + 1 - F.col("size"), F.lit(WINDOW)))
     repeated = strings.groupBy("string").agg(F.min("owner").alias("least"), F.max("owner").alias("most")).where("least < most")
     hits = strings.join(repeated.drop("most"), "string").where("owner > least")
-    return hits.select("text_key", "places", F.col("size").alias("left"), (WINDOW - F.col("size")).alias("right"))
+    return hits.select(*TEXT, "places", F.col("size").alias("left"), (WINDOW - F.col("size")).alias("right"))
 
 
 def _removed(text: Column, spans: Column, copy: Column) -> Column:
@@ -215,7 +221,7 @@ def without_repeats(documents: DataFrame) -> DataFrame:
     """doc_id, n_bytes, n_removed, n_spans, kept_sha256 and kept_text (bytes) of every document."""
     checkpoint_root(documents.sparkSession)
     text = F.coalesce("text", F.lit(""))
-    rows = documents.select("doc_id", F.xxhash64(text).alias("text_key"), text.alias("text"))
+    rows = documents.select("doc_id", *text_names(text), text.alias("text"))
     order = F.coalesce("doc_id", F.lit(NO_ID))
 
     anchored = rows.select("text_key", F.explode(_anchor_hashes(F.col("text"))).alias("anchor"))
@@ -224,26 +230,26 @@ def without_repeats(documents: DataFrame) -> DataFrame:
     shared = held.where("a < b").groupBy("text_key").agg(
         F.collect_set(F.when(F.col("n") <= CROWD, F.col("anchor"))).alias("shared"),
         F.collect_set(F.when(F.col("n") > CROWD, F.col("anchor"))).alias("crowded"))
-    owners = rows.groupBy("text_key").agg(F.min(order).alias("owner"))
+    owners = rows.groupBy(*TEXT).agg(F.min(order).alias("owner"))
     texts = checkpoint_only(owners.join(shared, "text_key", "left"))
     n_shared, n_crowded = texts.agg(F.sum(F.size("shared")), F.sum(F.size("crowded"))).first()
     buckets = 1 + (n_shared or 0) // BUCKET_ANCHORS
 
-    placed = rows.repartition("text_key").join(texts, "text_key")
+    placed = rows.repartition(*TEXT).join(texts, TEXT)
     indexed = placed.where(order <= F.col("owner"))  # not ==, which would become a join key
 
     def around(chosen: str) -> DataFrame:
         some = indexed.where(F.size(chosen) > 0)
-        return some.select("text_key", "owner", F.inline(_surroundings(F.col("text"), F.col(chosen))))
+        return some.select(*TEXT, "owner", F.inline(_surroundings(F.col("text"), F.col(chosen))))
 
     bucketed = around("shared").withColumn("bucket", F.pmod("anchor", F.lit(buckets))).drop("anchor")
-    found = bucketed.groupBy("bucket").applyInArrow(_find, "text_key bigint, places array<int>, left int, right int")
+    found = bucketed.groupBy("bucket").applyInArrow(_find, "text_key bigint, text_check bigint, places array<int>, left int, right int")
     if n_crowded:
         found = found.unionByName(_find_crowded(around("crowded").checkpoint()))
-    found = found.select("text_key", "left", "right", F.explode("places").alias("place"))
-    spans = found.groupBy("text_key").agg(F.collect_set(F.struct(
+    found = found.select(*TEXT, "left", "right", F.explode("places").alias("place"))
+    spans = found.groupBy(*TEXT).agg(F.collect_set(F.struct(
         (F.col("place") - F.col("left")).alias("first"), (F.col("place") + F.col("right")).alias("last"))).alias("spans"))
-    result = placed.drop("shared", "crowded").join(spans, "text_key", "left")
+    result = placed.drop("shared", "crowded").join(spans, TEXT, "left")
     return result.select("doc_id", _removed(F.col("text"), F.col("spans"), order > F.col("owner")).alias("r")).select("doc_id", "r.*")
 
 

@@ -3,6 +3,8 @@
 import hashlib
 import random
 
+from pyspark.sql import functions as F
+
 from gavel.llm import repeats as r
 
 
@@ -42,3 +44,11 @@ def test_removes_what_an_earlier_document_holds(spark, monkeypatch):
     monkeypatch.setattr(r, "CROWD", 4)
     assert found() == expected(rows)
     assert r.without_repeats(documents.limit(0)).count() == 0
+
+
+def test_texts_with_equal_hashes_stay_apart(spark, monkeypatch):
+    names = r.text_names
+    monkeypatch.setattr(r, "text_names", lambda text: [F.lit(7).cast("bigint").alias("text_key"), names(text)[1]])
+    texts = ["one " * 20, "two " * 20, "one " * 20]
+    found = r.without_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {x["doc_id"]: x["n_removed"] for x in found} == {0: 0, 1: 0, 2: 80}
