@@ -25,6 +25,8 @@ from gavel.session import checkpoint_root
 
 SYMBOLS = "#*$%&|<>"
 WINDOW = 5
+#: How often a rule may be right at most.
+TRUST = 0.9
 #: Frequent function words of English, German, French and Spanish.
 FUNCTION_WORDS = frozenset(
     b"the of and to in is that it for on with as are this be by from or a was "
@@ -110,12 +112,12 @@ def votes(m: Column) -> dict[str, Column]:
 def estimate(patterns: dict[tuple[int, ...], int], rules: int, rounds: int = 50) -> tuple[float, list[tuple[float, float]]]:
     """Prior log-odds of good text, and what a vote against and a vote for of each rule adds to them.
 
-    A rule's accuracy is learnt for good and for bad texts apart: junk of one kind passes most rules, so votes for
-    are weak evidence and votes against strong. Texts that no rule votes against start as good. A vote never counts
-    against its own direction, which keeps the two classes from changing places.
+    A rule's accuracy is learnt for good and for bad texts apart, from how far it agrees with the others: at first all
+    votes weigh the same. A vote never counts against its own direction, which keeps the two classes from changing
+    places. No rule is trusted beyond ``TRUST``, nor beyond the prior where most text is good: one vote alone never
+    rejects a text there, so prose in a language that a rule doesn't know stays.
     """
-    prior = math.log(4)
-    weights = [(-3.0, 0.1)] * rules
+    prior, weights = 0.0, [(-1.0, 1.0)] * rules
     total = sum(patterns.values())
     for _ in range(rounds if total else 0):
         good = 0.0
@@ -130,7 +132,9 @@ def estimate(patterns: dict[tuple[int, ...], int], rules: int, rounds: int = 50)
         share = min(0.95, max(0.05, good / total))
         prior = math.log(share / (1 - share))
         ratio = [[math.log(g / sum(c[0]) * sum(c[1]) / b) for g, b in zip(*c)] for c in cast]
-        weights = [(min(0.0, r[0]), max(0.0, r[2])) for r in ratio]
+        most = math.log(TRUST / (1 - TRUST))
+        least = -min(most, prior) if prior > 0 else -most
+        weights = [(min(0.0, max(least, r[0])), max(0.0, min(most, r[2]))) for r in ratio]
     return prior, weights
 
 

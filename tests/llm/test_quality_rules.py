@@ -34,14 +34,15 @@ def test_junk_goes_and_prose_stays(spark):
     rows = [(i, prose(i), "x") for i in range(60)]
     rows += [(100 + i, " ".join(f"w{i * k}### buy|now***" for k in range(40)), "x") for i in range(12)]
     rows += [(200 + i, "CLICK HERE NOW!! " * 40, "x") for i in range(6)]
+    rows += [(80 + i, " ".join(f"слово{i * k} стоит{k} между" for k in range(30)) + ".", "x") for i in range(4)]  # none of the listed languages
     rows += [(300, None, "x"), (301, "", None), (None, prose(7), "x"), (1, prose(1), "x")]
     documents = spark.createDataFrame(rows, "doc_id long, text string, m string")
     got = {r["doc_id"]: r for r in q.judge_documents(documents).collect()}
-    assert all(got[i]["kept"] for i in range(60)) and got[None]["kept"]
+    assert all(got[i]["kept"] for i in [*range(60), *range(80, 84)]) and got[None]["kept"]
     assert not any(r["kept"] for i, r in got.items() if i is not None and i >= 100)
     kept = q.keep_good(documents)
     assert kept.columns == documents.columns
-    assert sorted(r["doc_id"] for r in kept.where("doc_id is not null").collect()) == sorted([*range(60), 1])
+    assert sorted(r["doc_id"] for r in kept.where("doc_id is not null").collect()) == sorted([*range(60), *range(80, 84), 1])
     assert kept.where("doc_id is null").count() == 1
 
 
