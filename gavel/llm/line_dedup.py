@@ -1,11 +1,17 @@
 """Removes passages that the corpus holds more than once.
 
-A passage is two neighbouring lines, or one line of 50 words or more. Pairs
-overlap, so whatever two texts share is found line by line, wherever it stands
-and however short it is. Passages are first matched by hash; of those that
-match, the bytes are compared, and all but the first occurrence (smallest
-doc_id, then position) are removed. What is removed is their union, so a line
-goes only if an earlier place has it too, and every line stays somewhere.
+Texts are cut into chunks of lines whose boundaries depend on the lines around
+them alone: where a rolling hash over the hashes of neighbouring lines has a
+certain remainder. Equal passages thus fall into equal chunks wherever they
+stand. As a chunk at the edge of a passage also holds lines from outside, every
+two neighbouring lines and every line of 50 words or more are passages too. All
+passages of several lines have ``LEAST_WORDS`` words or more, so shared brackets
+or refrains stay.
+
+Passages are first matched by hash; of those that match, the bytes are compared,
+and all but the first occurrence (smallest doc_id, then position) are removed.
+What is removed is their union, so a line goes only if an earlier place has it
+too, and every line stays somewhere.
 
 Blank lines belong to the line before them: they don't part neighbours, are
 never a passage, and go with their line. Everything runs on DataFrame
@@ -24,42 +30,52 @@ from gavel.session import checkpoint_root
 
 #: Ends a line if the next one isn't blank; so each block is a line with the blank lines after it.
 BLOCK_END = r"\n(?=[^\S\n]*\S)"
-#: Matches lines of 50 words. Chinese and Japanese have no spaces: each character counts.
-LONG_LINE = r"^\s*+(?:(?:[\p{IsHan}\p{IsHiragana}\p{IsKatakana}]|[^\s\p{IsHan}\p{IsHiragana}\p{IsKatakana}]++)\s*+){50}"
-#: Doesn't match blank lines, with which only a text's first block can begin.
-FILLED_LINE = r"^[^\S\n]*\S"
-#: A passage is one number: its first block * 2, and 1 more if it is a pair.
-FIRST_LINE = "substring_index(get(blocks, int({} div 2)), '\\n', 1)"
-PASSAGE = f"if(p % 2 = 0, {FIRST_LINE.format('p')}, concat(get(blocks, int(p div 2)), '\\n', {FIRST_LINE.format('(p + 2)')}))"
+#: Words of a line that is a passage by itself, and of passages of several lines.
+LINE_WORDS, LEAST_WORDS = 50, 12
+#: Lines of a chunk on average.
+CHUNK_LINES = 4
+#: Matches a number of words from a line that isn't blank. Chinese and Japanese have no spaces: each character counts.
+WORDS = r"^[^\S\n]*+(?=\S)(?:(?:[\p{IsHan}\p{IsHiragana}\p{IsKatakana}]|[^\s\p{IsHan}\p{IsHiragana}\p{IsKatakana}]++)\s*+){%d}"
+#: The first and last block of every line, of neighbouring lines, and of longer chunks.
+LINES = "transform(sequence(0, size(blocks) - 1), i -> struct(i as first, i as last))"
+PAIRS = "transform(filter(sequence(0, size(blocks) - 1), i -> i > 0), i -> struct(i - 1 as first, i as last))"
+CHUNK_ENDS = ("filter(sequence(0, size(hashes) - 1), i -> i = size(hashes) - 1 or "
+              f"pmod(xxhash64(get(hashes, i - 1), get(hashes, i)), {CHUNK_LINES}) = 0)")
+CHUNKS = "filter(transform(ends, (e, k) -> struct(if(k = 0, 0, get(ends, k - 1) + 1) as first, e as last)), c -> c.last > c.first + 1)"
+LAST_LINE = "substring_index(get(blocks, p.last), '\\n', 1)"
+PASSAGE = f"if(p.first = p.last, {LAST_LINE}, concat(array_join(slice(blocks, p.first + 1, p.last - p.first), '\\n'), '\\n', {LAST_LINE}))"
 
 
-def _passages(rows: DataFrame, numbers: str) -> DataFrame:
-    """row_id, row_hash, number and text of the passages that the expression ``numbers`` lists."""
-    found = rows.withColumn("blocks", F.split("text", BLOCK_END)).withColumn("numbers", F.expr(numbers))
-    return found.select("row_id", "row_hash", F.inline(F.expr(f"transform(numbers, p -> struct(p as number, {PASSAGE} as passage))")))
+def _passages(rows: DataFrame, places: str) -> DataFrame:
+    """row_id, row_hash, place (first and last block) and text of the passages that the expression ``places`` lists."""
+    found = rows.withColumn("blocks", F.split("text", BLOCK_END)).withColumn("hashes", F.transform("blocks", lambda b: F.xxhash64(b)))
+    found = found.withColumn("ends", F.expr(CHUNK_ENDS)).withColumn("places", F.expr(places))
+    return found.select("row_id", "row_hash", F.inline(F.expr(f"transform(places, p -> struct(p as place, {PASSAGE} as passage))")))
 
 
 def repeated_lines(documents: DataFrame) -> DataFrame:
     """row_id, row_hash and ``gone``, the blocks to remove, of documents that lose any."""
     rows = documents.select(F.col("doc_id").alias("row_id"), text_hash().alias("row_hash"), "text").where("text is not null")
-    pairs_and_lines = "sequence(0, 2 * size(blocks) - 2)"
-    is_passage = F.when(F.col("number") % 2 == 0, F.col("passage").rlike(LONG_LINE)).otherwise(F.col("passage").rlike(FILLED_LINE))
-    every = _passages(rows, pairs_and_lines).where(is_passage)
-    hashed = every.select("row_id", "row_hash", "number", F.xxhash64("passage").alias("key"))
-    place = F.xxhash64("row_id", "row_hash", "number")
-    often = hashed.groupBy("key").agg(F.min(place).alias("a"), F.max(place).alias("b")).where("a <> b").select("key")
+    is_line = F.col("place.first") == F.col("place.last")
+    is_passage = F.when(is_line, F.col("passage").rlike(WORDS % LINE_WORDS)).otherwise(F.col("passage").rlike(WORDS % LEAST_WORDS))
+    every = _passages(rows, f"concat({LINES}, {PAIRS}, {CHUNKS})").where(is_passage)
+    hashed = every.select("row_id", "row_hash", "place", F.xxhash64("passage").alias("key"))
+    where = F.xxhash64("row_id", "row_hash", "place")
+    often = hashed.groupBy("key").agg(F.min(where).alias("a"), F.max(where).alias("b")).where("a <> b").select("key")
     shared = checkpoint_only(
-        hashed.join(often, "key", "left_semi").groupBy("row_id", "row_hash").agg(F.collect_set("number").alias("shared")))
+        hashed.join(often, "key", "left_semi").groupBy("row_id", "row_hash").agg(F.collect_set("place").alias("shared")))
 
     texts = rows.join(shared, same_document(rows, shared)).select(rows["row_id"], rows["row_hash"], "text", "shared")
     matched = checkpoint_only(_passages(texts, "shared").withColumn("key", F.xxhash64("passage")))
-    place = F.struct("row_id", "number", "row_hash")
-    first = matched.groupBy("key", "passage").agg(F.min(place).alias("first"))
+    where = F.struct("row_id", "place", "row_hash")
+    first = matched.groupBy("key", "passage").agg(F.min(where).alias("first"))
+    later = matched.join(first, ["key", "passage"]).where(~where.eqNullSafe(F.col("first")))
     # In a line that is repeated at once, the second pair shares a line with the first.
-    overlaps = F.struct("row_id", F.col("number") - 2, "row_hash").eqNullSafe(F.col("first")) & (F.col("number") % 2 == 1)
-    later = matched.join(first, ["key", "passage"]).where(~place.eqNullSafe(F.col("first")) & ~overlaps)
-    blocks = F.explode(F.expr("sequence(int(number div 2), int((number + number % 2) div 2))"))
-    return later.select("row_id", "row_hash", blocks.alias("block")).groupBy("row_id", "row_hash").agg(F.collect_set("block").alias("gone"))
+    overlaps = F.struct("row_id", "row_hash").eqNullSafe(F.struct("first.row_id", "first.row_hash")) & (
+        F.col("place.first") <= F.col("first.place.last"))
+    blocks = F.explode(F.sequence("place.first", "place.last"))
+    return later.where(~overlaps).select("row_id", "row_hash", blocks.alias("block")).groupBy("row_id", "row_hash").agg(
+        F.collect_set("block").alias("gone"))
 
 
 def remove_repeats(documents: DataFrame, removed_column: str | None = None) -> DataFrame:
