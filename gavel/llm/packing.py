@@ -1,7 +1,7 @@
 """Packs documents, in their order, into training sequences of a fixed length.
 
-Sequences may end at a document, at a sentence or, in long sentences, at every
-32nd token. Dynamic programming picks the ends that minimise padding plus a
+Sequences may end at a document or at a sentence. Only where no sentence ends
+within a sequence's length may they end at every 32nd token. Dynamic programming picks the ends that minimise padding plus a
 penalty for each cut document; as the cost of a sequence is linear in its
 length, the best earlier end is the minimum of a sliding window, which a
 monotone queue gives in constant time.
@@ -114,9 +114,12 @@ class Packer:
         places, penalties, before = [], [], 0
         for _, ids, done in self.waiting:
             kind = np.zeros(len(ids), np.int8)
-            kind[FREE_CUT - 1::FREE_CUT] = 3
             kind[:-1][self.closes[ids[:-1]]] = 2
             kind[-1] = 1
+            closed = np.flatnonzero(kind)
+            for end, size in zip(closed, np.diff(closed, prepend=-1)):
+                if size > LENGTH:
+                    kind[end - size + FREE_CUT:end:FREE_CUT] = 3
             here = np.flatnonzero(kind[done:])
             places.extend((here + before + 1).tolist())
             penalties.extend(PENALTIES[kind[done:][here]].tolist())

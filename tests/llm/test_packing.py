@@ -36,6 +36,19 @@ def test_round_trip(spark):
     assert sum(p.LENGTH - s for s in sizes if s & (s - 1)) < 0.02 * sum(sizes)
 
 
+def test_sentences_that_fit_stay_whole():
+    rng = np.random.default_rng(3)
+    closes = np.zeros(10, bool)
+    closes[9] = True
+    packer = p.Packer(0, closes)
+    ids = rng.integers(2, 9, 60_000).astype("<u4")
+    ids[rng.choice(50_000, 900, replace=False)] = 9  # no sentence ends in the last 10,000
+    pieces = [*packer.add(1, ids), *packer.finish()]
+    ends = np.cumsum([x[2] for x in pieces])
+    assert sum(x[2] for x in pieces) == len(ids) + 1
+    assert all(ids[e - 1] == 9 for e in ends if e < np.flatnonzero(ids == 9).max())
+
+
 def test_ends_are_the_cheapest():
     places, penalties, length = [3, 5, 9, 10, 14, 17, 18], [0, 2, 0, 6, 1, 0, 0], 8
     cost = {0: 0}
