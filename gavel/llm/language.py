@@ -2,20 +2,20 @@
 
 Text of each known language is put into a suffix automaton, which tells for
 any string the longest piece of it that occurs there. A text is parsed greedily
-into such pieces, word by word; the language that needs the fewest, times the
+into such pieces, across words; the language that needs the fewest, times the
 bits it takes to point into its text, explains it best and wins.
 
-Learning takes a bounded sample: whole texts of ``SAMPLE_TEXTS`` labelled
-documents a language, of which the first ``SAMPLE_CHARS`` characters are
-indexed. Predictions read whole texts and nothing else. Null texts and texts
-without letters give ``und`` with score 0; ties go to the first label by name.
+Learning takes at most ``SAMPLE_TEXTS`` labelled documents a language, short ones
+first, and whole texts of ``SAMPLE_CHARS`` characters together (one text at least).
+Predictions read whole texts and nothing else. Null texts and texts without letters
+give ``und`` with score 0; ties go to the first label by name.
 """
 
 from __future__ import annotations
 
 import math
+import re
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,12 +23,16 @@ from pyspark.sql import functions as F
 from gavel.llm.tables import read_table
 
 SAMPLE_TEXTS = 60
-SAMPLE_CHARS = 100_000
-REMEMBERED_WORDS = 400_000
+SAMPLE_CHARS = 250_000
+#: Texts up to this length count as equally short.
+SHORT = 4_000
+OTHER = re.compile(r"[\W\d_]+")
 
 
-def letters(word: str) -> str:
-    return "".join(filter(str.isalpha, word.lower()))
+def letters(text: str | None) -> str:
+    """The words in lower case, with a space before and after each."""
+    plain = OTHER.sub(" ", (text or "").lower()).strip()
+    return f" {plain} " if plain else ""
 
 
 def suffix_automaton(text: str) -> list[dict[str, int]]:
@@ -61,58 +65,56 @@ def suffix_automaton(text: str) -> list[dict[str, int]]:
     return moves
 
 
-def phrases(text: str, moves: list[dict[str, int]]) -> int:
+def linked(moves: list[dict[str, int]]) -> dict[str, dict]:
+    """The automaton's start, with states that hold one another."""
+    states: list[dict] = [{} for _ in moves]
+    for state, onward in zip(states, moves):
+        state.update((letter, states[i]) for letter, i in onward.items())
+    return states[0]
+
+
+def phrases(text: str, start: dict[str, dict]) -> int:
     """How many longest matches cover the text; an unknown letter is a phrase of its own."""
-    count, at = 1, 0
+    count, nothing = 0, {}
+    at = nothing
     for letter in text:
-        onward = moves[at].get(letter)
-        if onward is None:
+        at = at.get(letter)
+        if at is None:
             count += 1
-            onward = moves[0].get(letter, 0)
-        at = onward
+            at = start.get(letter, nothing)
     return count
 
 
-class Parser(dict):
-    """Words to rows of ``bits``: what each language needs for them, and whether they have letters."""
-
-    def __init__(self, automata: dict[str, list[dict[str, int]]], sizes: dict[str, int]):
-        self.names = sorted(automata)
-        self.automata = [(automata[n], math.log2(sizes[n] + 2)) for n in self.names]
-        self.bits = np.zeros((REMEMBERED_WORDS, len(self.names) + 1))
+class Parser:
+    """The automata of all languages, each with the bits it takes to point into its text."""
 
-    def __missing__(self, word: str) -> int:
-        plain, row = letters(word), len(self)
-        if row == len(self.bits):  # a long text: make room, as rows handed out must stay
-            self.bits = np.concatenate([self.bits, np.zeros_like(self.bits)])
-        if plain:
-            self.bits[row] = [*(phrases(f" {plain} ", moves) * size for moves, size in self.automata), 1]
-        self[word] = row
-        return row
+    def __init__(self, texts: dict[str, str]):
+        self.names = sorted(texts)
+        self.known = [(linked(suffix_automaton(texts[n])), math.log2(len(texts[n]) + 2)) for n in self.names]
 
     def predict(self, text: str | None) -> tuple[str, float]:
-        if len(self) > REMEMBERED_WORDS // 2:
-            self.clear()
-            self.bits[:] = 0
-        rows = [self[word] for word in (text or "").split()]
-        *bits, known = self.bits[rows].sum(axis=0) if rows else [0]
-        if not known or not bits:
+        plain = letters(text)
+        if not plain or not self.known:
             return "und", 0.0
-        best = int(np.argmin(bits))
+        bits = [phrases(plain, start) * size for start, size in self.known]
+        best = min(range(len(bits)), key=bits.__getitem__)
         others = min(bits[:best] + bits[best + 1:], default=math.inf)
-        return self.names[best], 1.0 if others == math.inf else float(others / (others + bits[best]))
-
-
-def learn(labelled: DataFrame) -> tuple[dict, dict]:
-    """An automaton and its text's length for each ``lang`` of the labelled (lang, text)."""
-    labelled = labelled.where("lang is not null and text is not null").withColumn("place", F.xxhash64("text"))
-    ranked = labelled.select("lang", "place").distinct().withColumn("n", F.row_number().over(Window.partitionBy("lang").orderBy("place")))
-    chosen = F.broadcast(ranked.where(F.col("n") <= SAMPLE_TEXTS).select("lang", "place"))  # SAMPLE_TEXTS a language
+        return self.names[best], 1.0 if others == math.inf else others / (others + bits[best])
+
+
+def learn(labelled: DataFrame) -> dict[str, str]:
+    """Sample text of each ``lang`` of the labelled (lang, text)."""
+    size = F.greatest(F.length("text"), F.lit(SHORT))
+    known = labelled.where("lang is not null and text is not null").select("lang", size.alias("size"), F.xxhash64("text").alias("place"))
+    order = Window.partitionBy("lang").orderBy("size", "place")
+    first = known.withColumn("n", F.row_number().over(order)).where(F.col("n") <= SAMPLE_TEXTS)
+    total = F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, 0))
+    chosen = first.withColumn("total", total).where((F.col("total") <= SAMPLE_CHARS) | (F.col("n") == 1)).select("lang", "place").distinct()
+    labelled = labelled.withColumn("place", F.xxhash64("text")).join(F.broadcast(chosen), ["lang", "place"])  # SAMPLE_TEXTS a language
     texts: dict[str, set[str]] = {}
-    for row in labelled.join(chosen, ["lang", "place"]).select("lang", "text").distinct().collect():
-        texts.setdefault(row["lang"], set()).add(" ".join(filter(None, map(letters, row["text"].split()))))
-    known = {lang: f" {' '.join(sorted(t))} "[:SAMPLE_CHARS] for lang, t in texts.items()}
-    return {lang: suffix_automaton(t) for lang, t in known.items()}, {lang: len(t) for lang, t in known.items()}
+    for row in labelled.select("lang", "text").distinct().collect():
+        texts.setdefault(row["lang"], set()).add(letters(row["text"]))
+    return {lang: "".join(sorted(some)) for lang, some in texts.items()}
 
 
 def predicted(text: str | Column, labelled: DataFrame) -> Column:
@@ -123,7 +125,7 @@ def predicted(text: str | Column, labelled: DataFrame) -> Column:
     @F.arrow_udf("struct<lang: string, score: double>")
     def predict(texts: pa.Array) -> pa.Array:
         if not parsers:
-            parsers.append(Parser(*model.value))
+            parsers.append(Parser(model.value))
         found = [parsers[0].predict(t.as_py()) for t in texts]
         return pa.array([{"lang": lang, "score": score} for lang, score in found],
                         pa.struct([("lang", pa.string()), ("score", pa.float64())]))

@@ -14,16 +14,15 @@ WORDS = {
 def test_phrases_equal_a_search():
     rng = random.Random(4)
     known = "".join(rng.choice("abc ") for _ in range(300))
-    moves = l.suffix_automaton(known)
+    start = l.linked(l.suffix_automaton(known))
     for _ in range(200):
-        text = "".join(rng.choice("abcd ") for _ in range(rng.randrange(1, 30)))
-        count, start = 1, 0
-        for end in range(1, len(text) + 1):
-            if text[start:end] not in known:
-                count, start = count + 1, end - 1
-                if text[start:end] not in known:
-                    start = end
-        assert l.phrases(text, moves) == count
+        text = "".join(rng.choice("abcd ") for _ in range(rng.randrange(30)))
+        count, rest = 0, text
+        while rest:
+            size = max((n for n in range(len(rest) + 1) if rest[:n] in known), default=0)
+            count, rest = count + 1, rest[max(1, size):]
+        assert l.phrases(text, start) == count
+    assert [l.phrases(text, start) for text in ("XX", "aXb", "")] == [2, 3, 0]
 
 
 def test_held_out_texts(spark):
@@ -37,8 +36,12 @@ def test_held_out_texts(spark):
     assert {r["p"]["lang"] for r in unlearnt.collect()} == {"und"}
 
 
-def test_long_text_of_new_words(monkeypatch):
-    monkeypatch.setattr(l, "REMEMBERED_WORDS", 8)
-    parser = l.Parser({"a": l.suffix_automaton(" aa ab aaa "), "b": l.suffix_automaton(" bb ba bbb ")}, {"a": 11, "b": 11})
-    assert parser.predict(" ".join("a" * n for n in range(1, 60)))[0] == "a"
-    assert parser.predict("bbb bb")[0] == "b"
+def test_matches_cross_words():
+    parser = l.Parser({"a": " one two three ", "b": " one  two  three "})
+    assert parser.predict("ONE, two; 3 three!") == ("a", parser.predict("one two three")[1])
+
+
+def test_long_texts_count_only_without_short_ones(spark):
+    rows = [("a", "word " * 60_000), ("b", "word " * 60_000), ("b", "other")]
+    known = l.learn(spark.createDataFrame(rows, "lang string, text string"))
+    assert len(known["a"]) > 100_000 and known["b"] == " other "
