@@ -30,6 +30,8 @@ EDIT_RATE = 0.05
 BLOCK_BYTES = 2_000_000
 SEARCH_BYTES = 4_000_000
 TABLE_BITS = 22
+#: Pairs of equal q-grams counted at once; repetitive texts have very many.
+PAIRS = 4_000_000
 FOUND_TYPE = "array<struct<item_id: bigint, start: int, edits: int>>"
 BLANKS = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 
@@ -78,18 +80,30 @@ class ItemIndex:
         at = np.flatnonzero(may[grams >> shift])
         low = np.searchsorted(self.hashes, grams[at])
         count = np.searchsorted(self.hashes, grams[at], "right") - low
-        at = np.repeat(at, count)
-        entry = np.arange(len(at)) - np.repeat(np.cumsum(count) - count, count) + np.repeat(low, count)
-        item, text = self.items[entry], np.searchsorted(starts, at, "right") - 1
-        step = self.edits[item] + 1
-        band = (at - starts[text] - self.places[entry]) // step
-        bands = np.stack([np.concatenate([text, text]), np.concatenate([item, item]), np.concatenate([band, band - 1])])
-        found, shared = np.unique(bands, axis=1, return_counts=True) if len(at) else (bands, np.array([], int))
+        spread = len(joined) + int(self.edits.max()) + len(max(self.texts, key=len)) + 2  # diagonals from below zero
+        found, shared = np.array([], np.int64), np.array([], np.int64)
+        pairs = np.cumsum(count)
+        for part in np.split(np.arange(len(at)), np.searchsorted(pairs, np.arange(PAIRS, pairs[-1], PAIRS)) if len(at) else []):
+            some = count[part]
+            entry = np.arange(some.sum()) - np.repeat(np.cumsum(some) - some, some) + np.repeat(low[part], some)
+            place, item = np.repeat(at[part], some), self.items[entry]
+            text = np.searchsorted(starts, place, "right") - 1
+            band = (place - starts[text] - self.places[entry]) // (self.edits[item] + 1)
+            key = (text * len(self.ids) + item) * 2 * spread + band + spread
+            new, n = np.unique(np.concatenate([key, key - 1]), return_counts=True)
+            found, same = np.unique(np.concatenate([found, new]), return_inverse=True)
+            shared = np.bincount(same, np.concatenate([shared, n]), len(found)).astype(np.int64)
+        of, band = found // (2 * spread), found % (2 * spread) - spread
+        text, item = of // len(self.ids), of % len(self.ids)
+        enough = shared >= self.needed[item]
         best: dict[tuple[int, int], tuple[int, int]] = {}
-        for t, i, b in found[:, shared >= self.needed[found[1]]].T.tolist():
+        for t, i, b in zip(text[enough].tolist(), item[enough].tolist(), band[enough].tolist()):
             edits = int(self.edits[i])
+            least = best.get((t, i), (edits + 1, 0))
+            if least[0] == 0:
+                continue  # bands come in order, so no later one is better
             start, off = aligned(self.texts[i], texts[t], b * (edits + 1) - edits, 4 * edits + 3)
-            if off <= edits and (off, start) < best.get((t, i), (edits + 1, 0)):
+            if off <= edits and (off, start) < least:
                 best[t, i] = off, start
         return [(t, i, start, off) for (t, i), (off, start) in sorted(best.items())]
 

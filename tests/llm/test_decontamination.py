@@ -36,6 +36,32 @@ def test_planted_items_are_found(spark):
     assert d.drop_contaminated(documents, benchmark.limit(0)).count() == len(rows)
 
 
+def test_equals_alignment_everywhere(monkeypatch):
+    rng = random.Random(5)
+    items = ["".join(rng.choice("ab ") for _ in range(rng.randrange(12, 60))).strip() or "a" * 12 for _ in range(8)] + ["ab" * 20]
+    texts = ["".join(rng.choice("ab ") for _ in range(200)) + rng.choice(items) + "b" * rng.randrange(90) for _ in range(12)] + ["ab" * 90]
+    texts = [d.normalised(t) for t in texts]
+    index = d.ItemIndex(list(enumerate(items)))
+
+    def least_edits(item, text):  # anywhere in the text
+        row = [0] * (len(text) + 1)
+        for i, letter in enumerate(item, 1):
+            before, row = row, [i]
+            for j, other in enumerate(text, 1):
+                row.append(min(before[j - 1] + (letter != other), before[j] + 1, row[-1] + 1))
+        return min(row)
+
+    wanted = {(t, i) for t, text in enumerate(texts) for i, item in enumerate(index.texts) if least_edits(item, text) <= index.edits[i]}
+    assert {x[:2] for x in index.search(texts)} == wanted
+    monkeypatch.setattr(d, "PAIRS", 50)
+    assert {x[:2] for x in index.search(texts)} == wanted
+
+
+def test_one_letter_a_million_times():
+    index = d.ItemIndex([(1, "a" * 200)])
+    assert index.search([b"a" * 1_000_000]) == [(0, 0, 0, 0)]
+
+
 def test_alignment_counts_edits():
     text = b"xxxx the quick brown fox jumps xxxx"
     assert d.aligned(b"the quick brown fox", text, 0, 12) == (5, 0)
