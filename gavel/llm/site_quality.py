@@ -8,8 +8,8 @@ shrunk by empirical Bayes: a path towards its host, a host towards all
 documents, by as much as sites are seen to differ, so a site with few documents
 says little. A document's probability joins its own evidence with its path's.
 
-The classifier is fitted on at most ``LABELLED`` labelled documents and keeps at
-most ``FEATURES`` words; everything else covers all documents. Null texts count
+The classifier is fitted on at most ``LABELLED`` labelled documents and keeps all
+words with a certain tie; everything else covers all documents. Null texts count
 as empty, null hosts and paths as ''. Rows keep their number, whatever repeats.
 """
 
@@ -26,7 +26,6 @@ from gavel.llm.tables import read_table
 from gavel.session import checkpoint_root
 
 LABELLED = 20_000
-FEATURES = 20_000
 #: How sure a word's tie to a target must be: the root of twice its log-likelihood ratio, as in standard errors.
 CERTAIN = 5.0
 TARGETS = ("bad", "toxic")
@@ -66,8 +65,8 @@ def learn(documents: DataFrame, labels: DataFrame) -> tuple[list[float], dict[st
     odds = {t: log_odds(t) for t in TARGETS}
     kept = [F.when(certain > CERTAIN, value).otherwise(0.0).alias(t) for t, (value, certain) in odds.items()]
     certain = F.greatest(*(c for _, c in odds.values()))
-    telling = words.where((F.col("n") > 5) & (certain > CERTAIN)).orderBy(certain.desc(), "word").limit(FEATURES)
-    weights = {r["word"]: tuple(r[t] for t in TARGETS) for r in telling.select("word", *kept).collect()}  # FEATURES rows
+    telling = words.where((F.col("n") > 5) & (certain > CERTAIN))
+    weights = {r["word"]: tuple(r[t] for t in TARGETS) for r in telling.select("word", *kept).collect()}  # words of LABELLED documents
     return [math.log(((total[t] or 0) + 1) / (total["n"] - (total[t] or 0) + 9)) for t in TARGETS], weights
 
 
