@@ -1,5 +1,7 @@
 """Main texts of pages written for the test."""
 
+import time
+
 import pytest
 
 from gavel.llm.html_text import main_text
@@ -21,6 +23,10 @@ MENU = "<ul>" + "".join(f'<li><a href="/{i}">Part {i}</a></li>' for i in range(9
     (f"<form id=menu><article class=social><p>{LONG}</p><select><option>{LONG}</select></article></form><footer>{LONG}</footer>", LONG),
     (f"<div class=banner><p>{LONG}</p><p>{LONG}</p></div><nav>{MENU * 9}</nav>", f"{LONG}\n\n{LONG}"),
     (f"<main><article><p>{LONG}</p></article><div id=comments><p>{LONG * 5}</p></div></main>", LONG),
+    *((f"<article><p>{LONG}</p></article><div class='{name}'><p>{LONG[:60]}</p></div>", LONG)
+      for name in ("reader-comments", "user-comments", "advertising", "header", "site-header")),
+    (f"<article><div class=header><h1>Own</h1></div><p>{LONG}</p></article>", f"Own\n\n{LONG}"),
+    (f"""<p>{LONG}<img alt="5" tall"> and <a title = 'x > "y' href=a"b>more</a>""", f"{LONG} and more"),
     (f"<header>{LONG}</header><main><header><h1>Own</h1></header><p>{LONG}</p></main>", f"Own\n\n{LONG}"),
 ])
 def test_main_text(html, text):
@@ -29,3 +35,13 @@ def test_main_text(html, text):
 
 def test_deep_page():
     assert main_text("<div>" * 3000 + LONG) == LONG
+
+
+@pytest.mark.parametrize("part", ["<b>x ", "<b><p>x ", "<a href='x>", '<p title="x>', "</i>x<b>", "<article>x ", "<li><i>x "])
+def test_unclosed_parts_take_linear_time(part):
+    def seconds(count):
+        start = time.process_time()
+        main_text(part * count + LONG)
+        return time.process_time() - start
+
+    assert seconds(100_000) < 40 * max(seconds(5_000), 0.05)
