@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from gavel.llm.tables import read_table
 
 SAMPLE_TEXTS = 60
-SAMPLE_CHARS = 250_000
+SAMPLE_CHARS = 60_000
 #: Texts up to this length count as equally short.
 SHORT = 4_000
 OTHER = re.compile(r"[\W\d_]+")

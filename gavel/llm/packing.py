@@ -117,9 +117,9 @@ class Packer:
             kind[:-1][self.closes[ids[:-1]]] = 2
             kind[-1] = 1
             closed = np.flatnonzero(kind)
-            for end, size in zip(closed, np.diff(closed, prepend=-1)):
-                if size > LENGTH:
-                    kind[end - size + FREE_CUT:end:FREE_CUT] = 3
+            sizes = np.diff(closed, prepend=-1)
+            for long in np.flatnonzero(sizes > LENGTH):
+                kind[closed[long] - sizes[long] + FREE_CUT:closed[long]:FREE_CUT] = 3
             here = np.flatnonzero(kind[done:])
             places.extend((here + before + 1).tolist())
             penalties.extend(PENALTIES[kind[done:][here]].tolist())
