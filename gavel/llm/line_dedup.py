@@ -34,39 +34,42 @@ BLOCK_END = r"\n(?=[^\S\n]*\S)"
 LINE_WORDS, LEAST_WORDS = 50, 12
 #: Lines of a chunk on average.
 CHUNK_LINES = 4
-#: Matches a number of words from a line that isn't blank. Chinese and Japanese have no spaces: each character counts.
-WORDS = r"^[^\S\n]*+(?=\S)(?:(?:[\p{IsHan}\p{IsHiragana}\p{IsKatakana}]|[^\s\p{IsHan}\p{IsHiragana}\p{IsKatakana}]++)\s*+){%d}"
-#: The first and last block of every line, of neighbouring lines, and of longer chunks.
-LINES = "transform(sequence(0, size(blocks) - 1), i -> struct(i as first, i as last))"
-PAIRS = "transform(filter(sequence(0, size(blocks) - 1), i -> i > 0), i -> struct(i - 1 as first, i as last))"
+#: A word. Chinese and Japanese have no spaces: each character counts.
+LETTERS = r"\u3040-\u30ff\u3400-\u9fff\x{20000}-\x{3ffff}"
+WORD = rf"[{LETTERS}]|[^\s{LETTERS}]++"
+#: Where a rolling hash over the hashes of two lines ends a chunk; the last line always does.
 CHUNK_ENDS = ("filter(sequence(0, size(hashes) - 1), i -> i = size(hashes) - 1 or "
               f"pmod(xxhash64(get(hashes, i - 1), get(hashes, i)), {CHUNK_LINES}) = 0)")
-CHUNKS = "filter(transform(ends, (e, k) -> struct(if(k = 0, 0, get(ends, k - 1) + 1) as first, e as last)), c -> c.last > c.first + 1)"
+#: The first and last block, and the hash, of long lines, of neighbouring lines and of chunks.
+PASSAGES = f"""concat(
+    transform(filter(sequence(0, size(words) - 1), i -> get(words, i) >= {LINE_WORDS}), i -> struct(struct(i as first, i as last) as place, get(hashes, i) as key)),
+    transform(filter(sequence(0, size(words) - 1), i -> get(words, i - 1) > 0 and get(words, i - 1) + get(words, i) >= {LEAST_WORDS}),
+              i -> struct(struct(i - 1 as first, i as last) as place, xxhash64(get(hashes, i - 1), get(hashes, i)) as key)),
+    transform(filter(transform(ends, (e, k) -> struct(if(k = 0, 0, get(ends, k - 1) + 1) as first, e as last)),
+                     c -> c.last > c.first + 1 and get(words, c.first) > 0
+                          and aggregate(slice(words, c.first + 1, c.last - c.first + 1), 0, (n, w) -> n + w) >= {LEAST_WORDS}),
+              c -> struct(c as place, xxhash64(slice(hashes, c.first + 1, c.last - c.first + 1)) as key)))"""
 LAST_LINE = "substring_index(get(blocks, p.last), '\\n', 1)"
 PASSAGE = f"if(p.first = p.last, {LAST_LINE}, concat(array_join(slice(blocks, p.first + 1, p.last - p.first), '\\n'), '\\n', {LAST_LINE}))"
 
 
-def _passages(rows: DataFrame, places: str) -> DataFrame:
-    """row_id, row_hash, place (first and last block) and text of the passages that the expression ``places`` lists."""
-    found = rows.withColumn("blocks", F.split("text", BLOCK_END)).withColumn("hashes", F.transform("blocks", lambda b: F.xxhash64(b)))
-    found = found.withColumn("ends", F.expr(CHUNK_ENDS)).withColumn("places", F.expr(places))
-    return found.select("row_id", "row_hash", F.inline(F.expr(f"transform(places, p -> struct(p as place, {PASSAGE} as passage))")))
-
-
 def repeated_lines(documents: DataFrame) -> DataFrame:
     """row_id, row_hash and ``gone``, the blocks to remove, of documents that lose any."""
     rows = documents.select(F.col("doc_id").alias("row_id"), text_hash().alias("row_hash"), "text").where("text is not null")
-    is_line = F.col("place.first") == F.col("place.last")
-    is_passage = F.when(is_line, F.col("passage").rlike(WORDS % LINE_WORDS)).otherwise(F.col("passage").rlike(WORDS % LEAST_WORDS))
-    every = _passages(rows, f"concat({LINES}, {PAIRS}, {CHUNKS})").where(is_passage)
-    hashed = every.select("row_id", "row_hash", "place", F.xxhash64("passage").alias("key"))
+    blocks = rows.select("row_id", "row_hash", F.split("text", BLOCK_END).alias("blocks"))
+    hashed = blocks.select(
+        "row_id", "row_hash", F.transform("blocks", lambda b: F.regexp_count(b, F.lit(WORD))).alias("words"),
+        F.transform("blocks", lambda b: F.xxhash64(F.substring_index(b, "\n", 1))).alias("hashes"))
+    hashed = hashed.withColumn("ends", F.expr(CHUNK_ENDS)).select("row_id", "row_hash", F.inline(F.expr(PASSAGES)))
     where = F.xxhash64("row_id", "row_hash", "place")
     often = hashed.groupBy("key").agg(F.min(where).alias("a"), F.max(where).alias("b")).where("a <> b").select("key")
     shared = checkpoint_only(
         hashed.join(often, "key", "left_semi").groupBy("row_id", "row_hash").agg(F.collect_set("place").alias("shared")))
 
     texts = rows.join(shared, same_document(rows, shared)).select(rows["row_id"], rows["row_hash"], "text", "shared")
-    matched = checkpoint_only(_passages(texts, "shared").withColumn("key", F.xxhash64("passage")))
+    texts = texts.withColumn("blocks", F.split("text", BLOCK_END))
+    passages = F.inline(F.expr(f"transform(shared, p -> struct(p as place, {PASSAGE} as passage))"))
+    matched = checkpoint_only(texts.select("row_id", "row_hash", passages).withColumn("key", F.xxhash64("passage")))
     where = F.struct("row_id", "place", "row_hash")
     first = matched.groupBy("key", "passage").agg(F.min(where).alias("first"))
     later = matched.join(first, ["key", "passage"]).where(~where.eqNullSafe(F.col("first")))
