@@ -55,6 +55,13 @@ def is_new(as_of: datetime, minutes: int = 60) -> Column:
     return F.coalesce(F.col("created_at") > F.lit(as_of - timedelta(minutes=minutes)), F.lit(False))
 
 
+def suggestion() -> Column:
+    """What the site suggests for the next bid: the start price while the price is 0, else one step more."""
+    current = F.coalesce(F.col("current_price"), F.lit(0).cast("decimal(15,2)"))
+    price = F.when(F.col("current_price") == F.lit(0), F.col("start_price")).otherwise(current + F.col("step_price"))
+    return price.cast("decimal(16,2)")
+
+
 def suggested_price(products: DataFrame, bids: DataFrame) -> DataFrame:
     """The site's suggestion for the next bid, and the lowest amount the rules accept."""
     has_valid = common.bid_stats(bids).where(F.col("valid_count") > 0).select(
@@ -64,10 +71,7 @@ def suggested_price(products: DataFrame, bids: DataFrame) -> DataFrame:
     p = products.join(has_valid, products["id"] == has_valid["product_id"], "left")
     return p.select(
         F.col("id").alias("product_id"),
-        F.when(F.col("current_price") == F.lit(0), F.col("start_price"))
-        .otherwise(cur + F.col("step_price"))
-        .cast("decimal(16,2)")
-        .alias("suggested_price"),
+        suggestion().alias("suggested_price"),
         F.when(F.col("has_valid").isNull(), F.col("start_price"))
         .otherwise(cur + F.col("step_price"))
         .cast("decimal(16,2)")
@@ -477,3 +481,37 @@ def bidder_audience(bids: DataFrame, users: DataFrame) -> DataFrame:
     return pairs.join(u, "bidder_id").groupBy("product_id").agg(
         F.array_sort(F.collect_set("email")).alias("emails")
     )
+
+
+# ---------------------------------------------------------------------------
+# many searches at once
+
+
+def _two_cheapest(offers: DataFrame, key: str) -> DataFrame:
+    """``offer`` (price, id) of the two cheapest rows of each key, as a list."""
+    place = F.row_number().over(Window.partitionBy(key).orderBy("offer"))
+    return offers.withColumn("place", place).where("place <= 2").groupBy(key).agg(F.array_sort(F.collect_list("offer")).alias("offers"))
+
+
+def competing_listings(products: DataFrame, as_of: datetime) -> DataFrame:
+    """For every product, how many other live auctions a search for its name finds, and the cheapest next bid among them.
+
+    Products with equal words are one search and one group of finds. A search looks only at groups that hold its
+    rarest word, so common words don't bring all products together. Two offers are kept, as a product is no rival of itself."""
+    live = active() & (F.col("end_time") > F.lit(as_of))
+    named = products.select(F.col("id").alias("product_id"), token_set(F.col("name")).alias("words"), F.coalesce(live, F.lit(False)).alias("live"),
+                            F.struct(suggestion().alias("price"), F.col("id")).alias("offer"))
+    found = named.where("live")
+    groups = found.groupBy("words").agg(F.count("*").alias("n")).join(_two_cheapest(found, "words"), "words")
+    listed = groups.select(F.explode("words").alias("word"), F.col("words").alias("found"), "n", "offers")
+    common = listed.groupBy("word").agg(F.count("*").alias("uses"))
+    searches = named.select("words").distinct()
+    rarest = searches.select("words", F.explode("words").alias("word")).join(common, "word", "left").groupBy("words").agg(
+        F.min(F.struct(F.coalesce("uses", F.lit(0)).alias("uses"), "word"))["word"].alias("word"))
+    hits = rarest.join(listed, "word").where(F.size(F.array_except("words", "found")) == 0)
+    totals = hits.groupBy("words").agg(F.sum("n").alias("n")).join(
+        _two_cheapest(hits.select("words", F.explode("offers").alias("offer")), "words"), "words")
+    rows = named.join(totals, "words", "left").withColumn(
+        "best", F.try_element_at(F.filter("offers", lambda o: o["id"] != F.col("product_id")), F.lit(1)))
+    rivals = F.when(F.col("n").isNull(), 0).otherwise(F.col("n") - F.col("live").cast("int"))
+    return rows.select("product_id", rivals.cast("bigint").alias("rivals"), F.col("best.price").alias("lowest_next_bid"), F.col("best.id").alias("cheapest_id"))

@@ -151,3 +151,8 @@ def primary_images(spark: SparkSession, location: str) -> DataFrame:
     from gavel.operators import common
 
     return common.primary_image(load_tables(spark, location).product_images)
+
+
+def competing_listings(spark: SparkSession, location: str, as_of: datetime = SNAPSHOT_AS_OF) -> DataFrame:
+    """The live auctions that compete with each product in a search for its name."""
+    return catalog.competing_listings(load_tables(spark, location).products, as_of)
