@@ -114,7 +114,7 @@ def estimate(patterns: dict[tuple[int, ...], int], rules: int, rounds: int = 50)
 
     A rule's accuracy is learnt for good and for bad texts apart, from how far it agrees with the others: at first all
     votes weigh the same. A vote never counts against its own direction, which keeps the two classes from changing
-    places. No rule is trusted beyond ``TRUST``, nor beyond the prior where most text is good: one vote alone never
+    places. In the result, no rule is trusted beyond ``TRUST``, nor beyond the prior where most text is good: one vote alone never
     rejects a text there, so prose in a language that a rule doesn't know stays.
     """
     prior, weights = 0.0, [(-1.0, 1.0)] * rules
@@ -132,10 +132,10 @@ def estimate(patterns: dict[tuple[int, ...], int], rules: int, rounds: int = 50)
         share = min(0.95, max(0.05, good / total))
         prior = math.log(share / (1 - share))
         ratio = [[math.log(g / sum(c[0]) * sum(c[1]) / b) for g, b in zip(*c)] for c in cast]
-        most = math.log(TRUST / (1 - TRUST))
-        least = -min(most, prior) if prior > 0 else -most
-        weights = [(min(0.0, max(least, r[0])), max(0.0, min(most, r[2]))) for r in ratio]
-    return prior, weights
+        weights = [(min(0.0, r[0]), max(0.0, r[2])) for r in ratio]
+    most = math.log(TRUST / (1 - TRUST))
+    least = -min(most, prior) if prior > 0 else -most
+    return prior, [(max(least, against), min(most, good)) for against, good in weights]
 
 
 def good_probability(counted: DataFrame, m: Column) -> Column:

@@ -50,3 +50,11 @@ def test_empty_table(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert q.judge_documents(empty).count() == 0
     assert q.keep_good(empty).count() == 0
+
+
+def test_one_common_fault_does_not_hide_another():
+    """Two rules agree on one kind of junk; more texts fail a third rule alone."""
+    votes = {(1, 1, 1): 17_000, (-1, -1, 1): 1_300, (1, 1, -1): 2_000, (-1, 1, 1): 50}
+    prior, weights = q.estimate(votes, 3)
+    odds = {v: prior + sum(w[x > 0] for x, w in zip(v, weights)) for v in votes}
+    assert odds[1, 1, 1] > 0 > odds[-1, -1, 1] and odds[1, 1, -1] >= 0 and odds[-1, 1, 1] >= 0
