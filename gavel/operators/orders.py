@@ -327,3 +327,31 @@ def reconcile_payments(replay: DataFrame, events: DataFrame, secret: str) -> Dat
         "event_id", F.col("txn_ref").try_cast("long").alias("order_id"), "response_code"
     )
     return cb.join(e, "event_id", "left").select("event_id", "order_id", "product_id", "response_code", "outcome")
+
+
+def seller_scorecard(orders: DataFrame, replay: DataFrame, events: DataFrame, feedbacks: DataFrame) -> DataFrame:
+    """Per seller: orders that are paid, shipped and delivered, revenue, the median time to ship, and buyers' ratings.
+
+    ``replay`` comes from ``replay_orders``; orders that it deletes don't count. The median is
+    read off numbered rows, so that a seller with very many orders is not sorted in one task."""
+    final = order_lifecycle(replay).where(~F.col("deleted")).select("order_id", "payment_status", "status")
+    kept = orders.where("seller_id is not null").select(
+        F.col("id").alias("order_id"), "seller_id", "buyer_id", "product_id", "amount", "created_at").join(final, "order_id")
+    sent = replay.where("row_kind = 'E' and kind = 'SHIP' and outcome = 'APPLIED'").select("event_id")
+    sent = events.join(sent, "event_id", "left_semi").groupBy("order_id").agg(F.min("ts").alias("shipped_at"))
+    kept = kept.join(sent, "order_id", "left").withColumn("wait_us", F.unix_micros("shipped_at") - F.unix_micros("created_at"))
+    paid = F.col("payment_status") == "PAID"
+    figures = kept.groupBy("seller_id").agg(
+        F.count("*").alias("orders"), F.count_if(paid).alias("paid"), F.sum(F.when(paid, F.col("amount"))).alias("revenue"),
+        F.count("shipped_at").alias("shipped"), F.count_if(F.col("status") == "DELIVERED").alias("delivered"))
+    waits = kept.where("wait_us is not null").select("seller_id", "order_id", "wait_us")
+    placed = number_rows(waits, ["seller_id"], [F.col("wait_us"), F.col("order_id")]).join(figures.select("seller_id", "shipped"), "seller_id")
+    middle = placed.where((2 * F.col("position")).between(F.col("shipped"), F.col("shipped") + 2))
+    medians = middle.groupBy("seller_id").agg((F.avg("wait_us") / 3.6e9).alias("median_ship_hours"))
+    sales = kept.select("product_id", F.col("buyer_id").alias("from_user_id"), F.col("seller_id").alias("to_user_id"))
+    rated = feedbacks.where("score is not null").join(sales, ["product_id", "from_user_id", "to_user_id"], "left_semi")
+    rated = rated.groupBy(F.col("to_user_id").alias("seller_id")).agg(
+        F.count("*").alias("ratings"), F.avg((F.col("score") == 1).cast("int")).alias("positive_share"))
+    return figures.join(medians, "seller_id", "left").join(rated, "seller_id", "left").select(
+        "seller_id", "orders", "paid", F.coalesce("revenue", F.lit(0)).cast("decimal(25,2)").alias("revenue"), "shipped", "delivered",
+        "median_ship_hours", F.coalesce("ratings", F.lit(0)).alias("ratings"), "positive_share")

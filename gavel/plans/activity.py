@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
-from gavel.operators import activity
+from gavel.operators import activity, recommendations
 from gavel.plans import catalog
+from gavel.session import SNAPSHOT_AS_OF
 from gavel.sources.tables import load_tables
 
 
@@ -67,3 +70,9 @@ def seller_bidder_ties(spark: SparkSession, location: str) -> DataFrame:
     """Every pair of a seller and someone who bids on their auctions."""
     t = load_tables(spark, location)
     return activity.seller_bidder_ties(t.products, t.bids)
+
+
+def also_watched(spark: SparkSession, location: str, as_of: datetime = SNAPSHOT_AS_OF) -> DataFrame:
+    """Live auctions to recommend beside each watched product."""
+    t = load_tables(spark, location)
+    return recommendations.also_watched(t.watchlists, t.products, as_of)

@@ -96,3 +96,9 @@ def sale_fulfilment(spark: SparkSession, location: str, as_of: datetime = LOG_EN
         F.coalesce(F.col("buyer_rated"), F.lit(False)).alias("buyer_rated"),
         F.coalesce(F.col("seller_rated"), F.lit(False)).alias("seller_rated"),
     )
+
+
+def seller_scorecard(spark: SparkSession, location: str, secret: str = TEST_GATEWAY_SECRET) -> DataFrame:
+    """How much each seller sells, how fast they ship and how buyers rate them."""
+    t = load_tables(spark, location)
+    return orders.seller_scorecard(t.auction_orders, replay(spark, location, secret), t.order_events, t.feedbacks)

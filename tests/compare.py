@@ -10,7 +10,7 @@ from decimal import Decimal
 from pyspark.sql import Row
 
 TABLES = ("categories", "users", "products", "bids", "bid_commands", "product_images", "product_questions",
-          "feedbacks", "auction_orders", "order_events", "mail_queue")
+          "feedbacks", "auction_orders", "order_events", "mail_queue", "watchlists")
 
 
 def norm(v):

@@ -11,7 +11,8 @@ import pytest
 from gavel.plans.oracles import oracle_queries
 from tests.compare import diff, duck
 
-PLAN_MODULES = ("auctions", "catalog", "accounts", "orders", "reports", "maintenance", "notifications", "eventlog")
+PLAN_MODULES = ("auctions", "catalog", "accounts", "orders", "reports", "maintenance", "notifications", "eventlog",
+                "activity")
 
 
 def job(name: str):
