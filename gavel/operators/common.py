@@ -69,7 +69,7 @@ def names(users: DataFrame, id_name: str, name_name: str, **extra: str) -> DataF
     return users.select(*cols)
 
 
-def entry_value(entries: Column, key: str) -> Column:
+def entry_value(entries: Column, key: str | Column) -> Column:
     """Value of the first (key, value) entry with this key, or null."""
     return F.try_element_at(F.filter(entries, lambda e: e["key"] == F.lit(key)), F.lit(1))["value"]
 
