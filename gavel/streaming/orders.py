@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,12 +20,11 @@ OUTCOMES = T.StructType(
 
 
 def _apply(fold, r):
+    event = json.loads(r["body"])
     if fold is None:
-        fold = orders.new_order_state(r, prefix="s_") if r.get("s_has_order") else None
-    cols = {k: [v] for k, v in r.items()}
-    outcome = orders._apply_event(fold, cols, 0)
-    row = dict(order_key=r["order_key"], event_id=int(r["event_id"]), ts_us=int(r["ts_us"]), kind=r["kind"],
-               outcome=outcome)
+        fold = orders.new_order_state(event, prefix="s_") if event["s_has_order"] else None
+    outcome = orders._apply_event(fold, {k: [v] for k, v in event.items()}, 0)
+    row = dict(order_key=r["order_key"], event_id=r["event_id"], ts_us=r["ts_us"], kind=event["kind"], outcome=outcome)
     if fold is not None:
         row.update(deleted=fold["deleted"], **{f: fold[f] for f in orders._STATE_FIELDS})
     return fold, [row]
@@ -34,8 +35,9 @@ def stream_orders(events: DataFrame, orders_snapshot: DataFrame, secret: str, la
     """Per-event outcomes with the order state after each event.
 
     Each event is joined (stream-static) with its order's snapshot row, which
-    seeds the order's state at its first event. Event ids are unique, so no
-    de-duplication is needed. Rows with a null event_id are heartbeats."""
+    seeds the order's state at its first event. That state is kept, however long
+    the order rests. Event ids are unique, so no de-duplication is needed. Rows
+    with a null event_id are heartbeats."""
     named = events.withColumn("kind", F.coalesce("kind", F.lit("HEARTBEAT")))  # null kinds would not pass the filters
     ev = orders.event_rows(named, secret).withColumn("ts_us", F.unix_micros("ts"))
     ev = ev.withWatermark("ts", f"{lateness_seconds} seconds")
@@ -44,8 +46,9 @@ def stream_orders(events: DataFrame, orders_snapshot: DataFrame, secret: str, la
     joined = ev.join(snap, "order_key", "left").withColumn(
         "order_key", F.when(F.col("event_id").isNotNull(), F.coalesce(F.col("order_key"), F.lit(-1)))
     )
-    return keyed_ordered_stream(joined, "order_key", "ts_us", "event_id", _apply, OUTCOMES,
-                                idle_us=lateness_seconds * 1_000_000)
+    keys = ("order_key", "ts", "ts_us", "event_id")
+    body = F.to_json(F.struct(*[c for c in joined.columns if c not in keys]), {"ignoreNullFields": "false"})
+    return keyed_ordered_stream(joined.select(*keys, body.alias("body")), "order_key", "ts_us", "event_id", _apply, OUTCOMES, idle_us=None)
 
 
 def final_states(outcomes: DataFrame, orders_snapshot: DataFrame) -> DataFrame:

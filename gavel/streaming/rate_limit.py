@@ -17,14 +17,16 @@ LABELS = T.StructType([
 
 def _limit_row(limit: int, window_us: int):
     def apply(fold, r):
-        start, count = fold if fold is not None else (None, 0)
-        t = int(r["received_us"])
+        start, count, last_seq = fold if fold is not None else (None, 0, None)
+        if r["seq"] == last_seq:
+            return fold, []  # a redelivered copy
+        t = r["received_us"]
         if start is None or t - start > window_us:
             start, count = t, 0
         count += 1
-        row = dict(seq=int(r["seq"]), client_ip=r["client_ip"], received_us=t, window_start_us=start,
+        row = dict(seq=r["seq"], client_ip=r["client_ip"], received_us=t, window_start_us=start,
                    count_in_window=count, allowed=count <= limit)
-        return (start, count), [row]
+        return (start, count, r["seq"]), [row]
 
     return apply
 
@@ -32,14 +34,14 @@ def _limit_row(limit: int, window_us: int):
 def stream_rate_limit(requests: DataFrame, lateness_seconds: int = 6 * 3600, limit: int = 100,
                       window_seconds: int = 60) -> DataFrame:
     """Streaming labels equal to the batch ``rate_limit`` when no request is
-    later than ``lateness``. Copies of a request (same seq) are dropped within
-    the watermark; rows with a null client_ip are heartbeats."""
+    later than ``lateness``. Copies of a request carry its seq and time: they are
+    applied right after it, where they are told by their seq, or come later than
+    the watermark and are dropped. Rows with a null client_ip are heartbeats."""
     window_us = window_seconds * 1_000_000
     lateness = f"{lateness_seconds} seconds"
     r = requests.select("seq", "client_ip", "received_at", F.unix_micros("received_at").alias("received_us"))
-    r = r.withWatermark("received_at", lateness).dropDuplicatesWithinWatermark(["seq"])
     return keyed_ordered_stream(
-        r, "client_ip", "received_us", "seq", _limit_row(limit, window_us), LABELS,
+        r.withWatermark("received_at", lateness), "client_ip", "received_us", "seq", _limit_row(limit, window_us), LABELS,
         idle_us=window_us + lateness_seconds * 1_000_000,
     )
 
