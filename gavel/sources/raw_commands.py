@@ -22,25 +22,32 @@ def parse_commands(records: DataFrame) -> DataFrame:
     rows = rows.withColumn("list", F.try_parse_json(F.concat(F.lit("["), "text", F.lit("]"))))
     is_object = F.coalesce(F.schema_of_variant("list").startswith("ARRAY<OBJECT"), F.lit(False))
     whole = F.col("v").isNotNull() & is_object & F.try_variant_get("list", "$[1]", "variant").isNull()
-    values, bad = [], F.lit(False)
-    for field in BID_COMMANDS.fields:
-        if field.name == "seq":
-            continue
-        kind, path = field.dataType.simpleString(), f"$.r.{field.name}"
-        value = F.try_variant_get("v", path, kind)
-        there = F.try_variant_get("v", path, "string").isNotNull()
-        bad = bad | (there & value.isNull())
-        if isinstance(field.dataType, (T.LongType, T.DecimalType)):
-            bad = bad | F.coalesce(F.try_variant_get("v", path, WIDE) != value, F.lit(False))
-        values.append(value.alias(field.name))
-    damage = F.when(~whole, "NOT_JSON").when(bad, "BAD_FIELD")
-    read = rows.select("seq", F.struct(*values).alias("c"), damage.alias("damage"), "text")
-    kept = [F.when(F.col("damage").isNull(), F.col("c")[v]).alias(v) for v in BID_COMMANDS.fieldNames() if v != "seq"]
+    # One call reads all fields: each call costs far more than a field.
+    fields = [f for f in BID_COMMANDS.fields if f.name != "seq"]
+    numbers = [f.name for f in fields if isinstance(f.dataType, (T.LongType, T.DecimalType))]
+    typed = ",".join(f"{f.name}:{f.dataType.simpleString()}" for f in fields)
+    wide = ",".join(f"{name}:{WIDE}" for name in numbers)
+    read = rows.select("seq", "text", "v", whole.alias("whole"), F.try_variant_get("v", "$.r", f"struct<{typed}>").alias("c"),
+                       F.try_variant_get("v", "$.r", f"struct<{wide}>").alias("wide"))
+    bad = F.lit(False)
+    for f in fields:
+        bad = bad | (F.col("c")[f.name].isNull() & F.try_variant_get("v", f"$.r.{f.name}", "string").isNotNull())
+    for name in numbers:
+        bad = bad | F.coalesce(F.col("wide")[name] != F.col("c")[name], F.lit(False))
+    read = read.select("seq", "c", F.when(~F.col("whole"), "NOT_JSON").when(bad, "BAD_FIELD").alias("damage"), "text")
+    kept = [F.when(F.col("damage").isNull(), F.col("c")[f.name]).alias(f.name) for f in fields]
     return read.select("seq", *kept, "damage", "text")
 
 
 def ingest_raw_commands(records: DataFrame, quarantine: str) -> DataFrame:
-    """One row for each seq; damaged records are also written to the folder ``quarantine`` with their text."""
-    rows = parse_commands(records.groupBy("seq").agg(F.min("text").alias("text")))
+    """One row for each seq; damaged records are also written to the folder ``quarantine`` with their text.
+
+    Texts are parsed once, into a folder beside it, from which both are read."""
+    spark = records.sparkSession
+    # Parsing takes far longer than its bytes suggest, so small partitions must not be merged before it.
+    dealt = records.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "seq")
+    rows = parse_commands(dealt.groupBy("seq").agg(F.min("text").alias("text")))
+    rows.withColumn("text", F.when(F.col("damage").isNotNull(), F.col("text"))).write.parquet(f"{quarantine}-parsed")
+    rows = spark.read.schema(rows.schema).parquet(f"{quarantine}-parsed")
     rows.where("damage is not null").select("seq", "damage", "text").write.parquet(quarantine)
     return rows.drop("text")

@@ -32,3 +32,9 @@ def test_stream_gives_the_same_rows(spark, tmp_path):
     query = stream.writeStream.format("parquet").option("checkpointLocation", str(tmp_path / "state")).trigger(availableNow=True).start(str(tmp_path / "out"))
     assert query.awaitTermination(60)
     assert sorted(map(str, spark.read.parquet(str(tmp_path / "out")).collect())) == sorted(map(str, parse_commands(records).collect()))
+
+
+def test_texts_are_parsed_once(spark, tmp_path):
+    records = spark.createDataFrame([(i, t) for i, (t, _) in TEXTS.items()], "seq long, text string")
+    files = ingest_raw_commands(records, str(tmp_path / "bad")).inputFiles()
+    assert files and all("/bad-parsed/" in f for f in files)  # what is returned reads the parsed rows
