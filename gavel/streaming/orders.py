@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gavel.operators import orders
-from gavel.streaming.ordered import keyed_ordered_stream
+from gavel.streaming.ordered import keyed_ordered_stream, row_by_row
 
 OUTCOMES = T.StructType(
     [T.StructField("order_key", T.LongType()), T.StructField("event_id", T.LongType()),
@@ -48,7 +48,8 @@ def stream_orders(events: DataFrame, orders_snapshot: DataFrame, secret: str, la
     )
     keys = ("order_key", "ts", "ts_us", "event_id")
     body = F.to_json(F.struct(*[c for c in joined.columns if c not in keys]), {"ignoreNullFields": "false"})
-    return keyed_ordered_stream(joined.select(*keys, body.alias("body")), "order_key", "ts_us", "event_id", _apply, OUTCOMES, idle_us=None)
+    return keyed_ordered_stream(joined.select(*keys, body.alias("body")), "order_key", "ts_us", "event_id",
+                                row_by_row(_apply, OUTCOMES), OUTCOMES, idle_us=None)
 
 
 def final_states(outcomes: DataFrame, orders_snapshot: DataFrame) -> DataFrame:
