@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections import defaultdict
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,11 +21,11 @@ OUTCOMES = T.StructType(
 
 
 def _apply(fold, r):
-    event = json.loads(r["body"])
-    if fold is None:
-        fold = orders.new_order_state(event, prefix="s_") if event["s_has_order"] else None
-    outcome = orders._apply_event(fold, {k: [v] for k, v in event.items()}, 0)
-    row = dict(order_key=r["order_key"], event_id=r["event_id"], ts_us=r["ts_us"], kind=event["kind"], outcome=outcome)
+    event = defaultdict(lambda: [None], {k: [v] for k, v in json.loads(r["body"]).items()})
+    if fold is None and r["snapshot"] is not None:
+        fold = orders.new_order_state(defaultdict(lambda: None, json.loads(r["snapshot"])))
+    outcome = orders._apply_event(fold, event, 0)
+    row = dict(order_key=r["order_key"], event_id=r["event_id"], ts_us=r["ts_us"], kind=event["kind"][0], outcome=outcome)
     if fold is not None:
         row.update(deleted=fold["deleted"], **{f: fold[f] for f in orders._STATE_FIELDS})
     return fold, [row]
@@ -41,14 +42,14 @@ def stream_orders(events: DataFrame, orders_snapshot: DataFrame, secret: str, la
     named = events.withColumn("kind", F.coalesce("kind", F.lit("HEARTBEAT")))  # null kinds would not pass the filters
     ev = orders.event_rows(named, secret).withColumn("ts_us", F.unix_micros("ts"))
     ev = ev.withWatermark("ts", f"{lateness_seconds} seconds")
-    snap = orders.order_snapshot_rows(orders_snapshot).withColumn("has_order", F.lit(True))
-    snap = snap.select("order_key", *[F.col(c).alias("s_" + c) for c in snap.columns if c != "order_key"])
+    snap = orders.order_snapshot_rows(orders_snapshot)
+    snap = snap.select("order_key", F.to_json(F.struct(*[c for c in snap.columns if c != "order_key"])).alias("snapshot"))
+    keys = ("order_key", "ts", "ts_us", "event_id")
+    ev = ev.select(*keys, F.to_json(F.struct(*[c for c in ev.columns if c not in keys])).alias("body"))
     joined = ev.join(snap, "order_key", "left").withColumn(
         "order_key", F.when(F.col("event_id").isNotNull(), F.coalesce(F.col("order_key"), F.lit(-1)))
     )
-    keys = ("order_key", "ts", "ts_us", "event_id")
-    body = F.to_json(F.struct(*[c for c in joined.columns if c not in keys]), {"ignoreNullFields": "false"})
-    return keyed_ordered_stream(joined.select(*keys, body.alias("body")), "order_key", "ts_us", "event_id",
+    return keyed_ordered_stream(joined, "order_key", "ts_us", "event_id",
                                 row_by_row(_apply, OUTCOMES), OUTCOMES, idle_us=None)
 
 

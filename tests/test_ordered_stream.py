@@ -51,6 +51,14 @@ def test_an_order_keeps_its_state_while_it_rests(spark, tmp_path):
     assert orders.final_states(outcomes, snapshot).first()["status"] == "DELIVERED"
 
 
+def test_an_orders_snapshot_is_read_at_its_first_event_only():
+    row = dict(order_key=1, ts_us=0, body='{"kind": "RECEIPT", "user_id": 5, "receipt_url": "r"}')
+    state, first = orders._apply(None, row | dict(event_id=1, snapshot='{"buyer_id": 5, "payment_status": "UNPAID", "status": "PENDING"}'))
+    state, second = orders._apply(state, row | dict(event_id=2, snapshot="not read again"))
+    assert [r["outcome"] for r in first + second] == ["APPLIED", "ALREADY_RECEIVED"]
+    assert orders._apply(None, row | dict(event_id=3, snapshot=None))[1][0]["outcome"] == "ORDER_NOT_FOUND"
+
+
 def test_labels_by_windows_equal_labels_by_requests():
     rng = random.Random(4)
     logs = {ip: sorted(rng.randrange(3000) for _ in range(n)) for ip, n in (("busy", 900), ("idle", 12), ("one", 1))}
