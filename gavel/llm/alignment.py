@@ -5,6 +5,9 @@ the next start reaches the running maximum of the ends: there both vocabularies
 cut the text. Within a group, each start links the two tokens that cover it, so
 all overlapping pairs are found in one pass over the sorted ranges.
 
+Texts are encoded once, into a table of ids that both later passes read: one
+counts the links, one describes each document.
+
 How often each pair of ids is linked is counted over all documents. Pairs that
 hold at least one in ``FREQUENT`` of all links are at most ``FREQUENT`` many;
 they are sent to every task. Only links of rarer pairs are joined with their
@@ -34,10 +37,11 @@ from gavel.llm.tables import checkpoint_only, read_table
 from gavel.session import checkpoint_root
 
 FREQUENT = 300_000
-#: Characters aligned at once, pairs counted before they are passed on, and words whose pieces are remembered.
+#: Characters encoded and bytes of ids aligned at once, pairs counted before they are passed on, and words whose pieces are remembered.
 SLICE, COUNTED, REMEMBERED = 500_000, 2_000_000, 700_000
 SPACED_WORD = re.compile(" +[^ ]*")
 SEPARATORS = (b",", b"|", b";", b"")
+ENCODED = "doc_id bigint, a binary, b binary"
 ALIGNED = ("doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, groups string, "
            "n_best bigint, count_sum bigint, rare array<bigint>")
 
@@ -134,42 +138,68 @@ class Alignment:
 
 
 class Aligner:
-    """Both vocabularies, and alignments of texts some at a time."""
+    """Both vocabularies: encodes texts and aligns their ids."""
 
     def __init__(self, rank_file: str | None, model_file: str | None):
         folder = os.environ.get("TOKENIZER_DIR", "")
         self.a = ByteVocabulary(rank_file or os.path.join(folder, "byte_bpe_50k.tiktoken"))
         self.b = PieceVocabulary(model_file or os.path.join(folder, "piece_bpe_32k.model"))
+        self.id_type = np.uint16 if max(len(self.a.sizes), len(self.b.sizes)) <= 1 << 16 else np.uint32
 
     def names(self) -> list[bytes]:
         return [b"%d%s" % (i, s) for i in range(max(len(self.a.sizes), len(self.b.sizes))) for s in SEPARATORS]
 
-    def align(self, texts: Iterable[str | None]) -> Iterator[Alignment]:
-        some, size = [], 0
-        for text in texts:
-            some.append(text)
-            size += len(text or "") + 100
-            if size > SLICE:
-                yield self.aligned(some)
-                some, size = [], 0
-        if some:
-            yield self.aligned(some)
-
-    def aligned(self, texts: list[str | None]) -> Alignment:
-        none = np.array([], np.uint32)
+    def encode(self, texts: list[str | None]) -> tuple[list[bytes], list[bytes]]:
+        """The ids of each text in both vocabularies, none if they don't give it back."""
         b = self.b.ids(texts)
-        a = [none if ids is None else self.a.ids(" " + text) for text, ids in zip(texts, b)]
-        return Alignment(a, [none if ids is None else ids for ids in b], self.a.sizes, self.b.sizes)
+        a = [None if ids is None else self.a.ids(" " + text) for text, ids in zip(texts, b)]
+        return self.packed(a), self.packed(b)
+
+    def packed(self, found: list[np.ndarray | None]) -> list[bytes]:
+        return [b"" if ids is None else ids.astype(self.id_type).tobytes() for ids in found]
+
+    def align(self, batch: pa.RecordBatch) -> Iterator[Alignment]:
+        """Aligns encoded texts, some at a time."""
+        a, b = (batch[c].to_pylist() for c in "ab")
+        for some in slices(map(len, map(bytes.__add__, a, b))):
+            yield Alignment(*([np.frombuffer(ids, self.id_type) for ids in side[some]] for side in (a, b)), self.a.sizes, self.b.sizes)
+
+
+def slices(sizes: Iterable[int]) -> Iterator[slice]:
+    """Cuts rows of the given sizes into parts of about SLICE."""
+    start = end = total = 0
+    for size in sizes:
+        end, total = end + 1, total + size + 100
+        if total > SLICE:
+            yield slice(start, end)
+            start, total = end, 0
+    if end > start:
+        yield slice(start, end)
+
+
+def encode(documents: DataFrame, rank_file: str | None = None, model_file: str | None = None) -> DataFrame:
+    """Every document's ids in both vocabularies, checkpointed so that later passes don't encode again."""
+
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        aligner = Aligner(rank_file, model_file)
+        for batch in batches:
+            texts = batch["text"].to_pylist()
+            for some in slices(len(t or "") for t in texts):
+                ids = [pa.array(side, pa.binary()) for side in aligner.encode(texts[some])]
+                yield pa.RecordBatch.from_arrays([batch["doc_id"][some], *ids], ["doc_id", "a", "b"])
+
+    checkpoint_root(documents.sparkSession)
+    return documents.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(encoded, ENCODED).checkpoint()
 
 
-def link_counts(documents: DataFrame, rank_file: str | None = None, model_file: str | None = None) -> DataFrame:
+def link_counts(encoded: DataFrame, rank_file: str | None = None, model_file: str | None = None) -> DataFrame:
     """pair (id of A * 2^32 + id of B) and n, how many links of all documents hold it."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = Aligner(rank_file, model_file)
         pairs, counts = np.array([], np.int64), np.array([], np.int64)
         for batch in batches:
-            for part in aligner.align(t.as_py() for t in batch["text"]):
+            for part in aligner.align(batch):
                 new, n = np.unique(part.links, return_counts=True)
                 pairs, same = np.unique(np.concatenate([pairs, new]), return_inverse=True)
                 counts = np.bincount(same, np.concatenate([counts, n]), len(pairs)).astype(np.int64)
@@ -178,7 +208,7 @@ def link_counts(documents: DataFrame, rank_file: str | None = None, model_file:
                     pairs, counts = pairs[:0], counts[:0]
         yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(counts)], ["pair", "n"])
 
-    return documents.select("text").mapInArrow(count, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n"))
+    return encoded.select("a", "b").mapInArrow(count, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n"))
 
 
 def align(documents: DataFrame, groups: Column | None = None, rank_file: str | None = None, model_file: str | None = None) -> DataFrame:
@@ -190,9 +220,9 @@ def align(documents: DataFrame, groups: Column | None = None, rank_file: str | N
     in the folder that TOKENIZER_DIR names there.
     """
     spark = documents.sparkSession
-    checkpoint_root(spark)
+    encoded = encode(documents, rank_file, model_file)
     piece = F.col("pair").bitwiseAND(F.lit((1 << 32) - 1))
-    counts = checkpoint_only(link_counts(documents, rank_file, model_file))
+    counts = checkpoint_only(link_counts(encoded, rank_file, model_file))
     most = counts.groupBy(piece.alias("b")).agg(F.max("n").alias("most"))
     counts = counts.join(most, piece == F.col("b")).select("pair", "n", (F.col("n") == F.col("most")).cast("bigint").alias("best"))
     total = counts.agg(F.sum("n")).first()[0] or 0
@@ -207,7 +237,7 @@ def align(documents: DataFrame, groups: Column | None = None, rank_file: str | N
         pairs[-1] = np.iinfo(np.int64).max
         for batch in batches:
             done = 0
-            for part in aligner.align(t.as_py() for t in batch["text"]):
+            for part in aligner.align(batch):
                 at = np.searchsorted(pairs, part.links)
                 hit = pairs[at] == part.links
                 bounds = part.per_text(part.link_starts)
@@ -221,7 +251,7 @@ def align(documents: DataFrame, groups: Column | None = None, rank_file: str | N
                 ], ["doc_id", "n_a", "n_b", "n_groups", "n_links", "groups", "n_best", "count_sum", "rare"])
                 done += count
 
-    rows = documents.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(aligned, ALIGNED)
+    rows = encoded.mapInArrow(aligned, ALIGNED)
     rows = rows.withColumn("groups", F.col("groups") if groups is None else groups).withColumn("row", F.monotonically_increasing_id())
     rows = rows.checkpoint()  # row numbers must stay
     links = rows.select("row", F.explode("rare").alias("pair")).join(counts.where(~is_frequent), "pair")

@@ -70,3 +70,18 @@ def test_repeated_and_missing_rows(spark):
     found = a.align(documents).collect()
     assert len(found) == 3 and [r["count_sum"] > 0 for r in found].count(True) == 2
     assert a.align(documents.limit(0)).count() == 0
+
+
+def test_each_text_is_encoded_once(spark, monkeypatch, tmp_path):
+    ids, log = a.PieceVocabulary.ids, str(tmp_path / "encoded")
+
+    def logged(self, texts):
+        with open(log, "a") as lines:
+            lines.writelines(t + "\n" for t in texts)
+        return ids(self, texts)
+
+    monkeypatch.setattr(a.PieceVocabulary, "ids", logged)
+    documents = spark.createDataFrame([(i, f"text {i}") for i in range(20)], "doc_id long, text string")
+    assert a.align(documents).count() == 20
+    with open(log) as lines:
+        assert sorted(lines) == sorted(f"text {i}\n" for i in range(20))
